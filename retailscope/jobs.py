@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailscope.operators import (
     calendar, cohorts, customers, dashboard, locations, payments, products, quality, trends)
+from retailscope.plans import incremental, publish, refresh
+from retailscope.session import new_run_dir
 from retailscope.sources import feed as feed_source
 from retailscope.sources.holidays import read_holidays
 from retailscope.sources.sales import read_order_lines, sales_only, sales_scan as scan_sales
@@ -287,3 +289,41 @@ def feed_quarantine(spark, tables_dir):
 
 def feed_replayed_files(spark, tables_dir):
     return feed_source.feed_replayed_files(order_feed(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- jobs that write
+
+def purge_duplicated_orders(spark, tables_dir):
+    return publish.write_purged_sales(sales(spark, tables_dir), new_run_dir(spark, "purged_sales"))
+
+
+def register_views(spark, tables_dir):
+    return publish.register_views(sales(spark, tables_dir))
+
+
+def export_report_bundle(spark, tables_dir):
+    path = new_run_dir(spark, "exports")
+    return publish.read_back_csv(spark, path, publish.export_report_bundle(sales(spark, tables_dir), path))
+
+
+def monthly_sales_upsert(spark, tables_dir, state_dir=None):
+    """One incremental run against ``state_dir`` (a fresh folder by default)."""
+    return incremental.monthly_sales_upsert(order_lines(spark, tables_dir),
+                                            state_dir or new_run_dir(spark, "monthly_sales"))
+
+
+def append_feed_to_sales(spark, tables_dir, table_dir=None):
+    """Append the feed to the sales table kept in ``table_dir`` (fresh by default)."""
+    return incremental.append_feed_to_sales(order_lines(spark, tables_dir), order_feed(spark, tables_dir),
+                                            table_dir or new_run_dir(spark, "sales_table"))
+
+
+def nightly_sales_refresh(spark, tables_dir, table_dir=None):
+    return refresh.nightly_sales_refresh(
+        order_lines(spark, tables_dir), order_feed(spark, tables_dir), holidays(spark, tables_dir),
+        table_dir or new_run_dir(spark, "sales_table"), new_run_dir(spark, "nightly_refresh"))
+
+
+def script_parity_run(spark, tables_dir):
+    return refresh.script_parity_run(sales(spark, tables_dir), holidays(spark, tables_dir),
+                                     new_run_dir(spark, "script_parity"))

@@ -165,7 +165,7 @@ def feed_replayed_files(feed: DataFrame) -> DataFrame:
                     (F.col("_rows") - F.col("_first_rows")).alias("replayed_rows")))
 
 
-_EARLIEST = """
+EARLIEST_DELIVERY_SQL = """
 WITH e AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY file_name, line_no ORDER BY received_at, feed_row_id) AS rn
@@ -212,13 +212,13 @@ v AS (
   FROM p)
 """
 
-INGEST_ORDER_FEED_SQL = _EARLIEST + """
+INGEST_ORDER_FEED_SQL = EARLIEST_DELIVERY_SQL + """
 SELECT file_name, line_no, order_id, order_date, product, category, price, quantity, total_sales,
        customer_name, customer_location, payment_method, status, received_at
 FROM v WHERE reason IS NULL
 """
 
-FEED_QUARANTINE_SQL = _EARLIEST + """
+FEED_QUARANTINE_SQL = EARLIEST_DELIVERY_SQL + """
 SELECT file_name, line_no, received_at, reason,
        CASE reason WHEN 'order_id' THEN raw_order_id WHEN 'order_date' THEN raw_order_date
                    WHEN 'price' THEN raw_price WHEN 'quantity' THEN raw_quantity
