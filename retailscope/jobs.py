@@ -19,7 +19,10 @@ from retailscope.plans import incremental, publish, refresh
 from retailscope.session import new_run_dir
 from retailscope.sources import feed as feed_source
 from retailscope.sources.holidays import read_holidays
-from retailscope.sources.sales import read_order_lines, sales_only, sales_scan as scan_sales
+from retailscope.sources.sales import (
+    ORDER_LINES_SCHEMA, read_order_lines, sales_only, sales_scan as scan_sales)
+from retailscope.streaming import feed_stream, sales_streams
+from retailscope.streaming.sink import read_stream
 
 # The load time a "as known at" report looks back to: the close of 2025.
 YEAR_END_CLOSE = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -327,3 +330,35 @@ def nightly_sales_refresh(spark, tables_dir, table_dir=None):
 def script_parity_run(spark, tables_dir):
     return refresh.script_parity_run(sales(spark, tables_dir), holidays(spark, tables_dir),
                                      new_run_dir(spark, "script_parity"))
+
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_dirs(spark, label):
+    run = new_run_dir(spark, label)
+    return f"{run}/output", f"{run}/checkpoint"
+
+
+def _sales_stream(spark, tables_dir):
+    return read_stream(spark, table_path(tables_dir, "order_lines"), ORDER_LINES_SCHEMA)
+
+
+def streaming_daily_revenue(spark, tables_dir):
+    return sales_streams.streaming_daily_revenue(_sales_stream(spark, tables_dir),
+                                                 *_stream_dirs(spark, "daily_revenue"))
+
+
+def streaming_hourly_ingest(spark, tables_dir):
+    return sales_streams.streaming_hourly_ingest(_sales_stream(spark, tables_dir),
+                                                 *_stream_dirs(spark, "hourly_ingest"))
+
+
+def streaming_dashboard_summary(spark, tables_dir):
+    return sales_streams.streaming_dashboard_summary(_sales_stream(spark, tables_dir),
+                                                     *_stream_dirs(spark, "dashboard"))
+
+
+def streaming_feed_ingest(spark, tables_dir):
+    stream = read_stream(spark, table_path(tables_dir, "order_feed"), feed_source.FEED_SCHEMA)
+    return feed_stream.streaming_feed_ingest(stream, *_stream_dirs(spark, "feed_ingest"))
