@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from retailscope.operators import (
-    calendar, cohorts, customers, dashboard, locations, payments, products, quality, trends)
+    calendar, churn, cohorts, customers, dashboard, forecast, locations, payments, products,
+    quality, trends)
 from retailscope.plans import incremental, publish, refresh
 from retailscope.session import new_run_dir
 from retailscope.sources import feed as feed_source
@@ -362,3 +363,13 @@ def streaming_dashboard_summary(spark, tables_dir):
 def streaming_feed_ingest(spark, tables_dir):
     stream = read_stream(spark, table_path(tables_dir, "order_feed"), feed_source.FEED_SCHEMA)
     return feed_stream.streaming_feed_ingest(stream, *_stream_dirs(spark, "feed_ingest"))
+
+
+# ---------------------------------------------------------------- planning
+
+def sales_forecast(spark, tables_dir):
+    return forecast.sales_forecast(sales(spark, tables_dir))
+
+
+def churn_propensity(spark, tables_dir):
+    return churn.churn_propensity(sales(spark, tables_dir))
