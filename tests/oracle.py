@@ -13,8 +13,12 @@ TABLES = ("order_lines", "order_feed", "holiday_dates")
 
 
 def data_dir(scale: str) -> str:
-    """Folder of one data scale, under ``TEST_DATA_DIR``."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    """Folder of one data scale, under ``TEST_DATA_DIR``; skips when absent."""
+    path = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not os.path.isdir(path):
+        import pytest
+        pytest.skip(f"no {scale} tables")
+    return path
 
 
 def duckdb_rows(tables_dir: str, sql: str):
