@@ -1,6 +1,6 @@
 """retailscope: retail sales analytics as Spark DataFrame jobs.
 
-The library answers the questions of a sales analysis script (duplicate
+The library answers the standard questions of retail sales analysis (duplicate
 removal, revenue breakdowns, customer segments, cohorts, lifetime value,
 trends, a calendar and dashboard feeds) with built-in Spark operators, so
 the same code runs on a laptop and on a cluster.

@@ -49,7 +49,7 @@ def _active_counts(sales: DataFrame) -> DataFrame:
 def cohort_retention(sales: DataFrame) -> DataFrame:
     """Active customers per (cohort, months since), as a share of the cohort's first row.
 
-    As in the original report, ``cohort_size`` repeats the active count and
+    By this report's definition, ``cohort_size`` repeats the active count and
     the baseline is the cohort's row with the smallest offset, NULL (an
     undated row) counting as smallest. Retention can rise again, since it
     counts activity in a month, not unbroken survival.

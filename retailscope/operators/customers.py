@@ -91,7 +91,7 @@ def rfm_segments(sales: DataFrame, as_of: dt.date | None = None, best_is_high: b
     and monetary descending (NULL last), ties broken by name, so tile 1
     holds the most recent, frequent and spending customers while the
     segment rules treat 4 and 5 as best: by default the "VIP" label goes to
-    stale, rare, low spenders, as the original scoring does.
+    stale, rare, low spenders; that is the defined scoring.
     ``best_is_high=True`` scores ``6 - tile`` so 5 marks the best.
 
     Tiles come from a distributed exact rank, never a single-task window.

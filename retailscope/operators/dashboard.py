@@ -15,7 +15,7 @@ def dashboard_summary(sales: DataFrame, title: str = DEFAULT_TITLE) -> DataFrame
     mean line value and the completed share of revenue; always one row.
 
     The mean is per row, not per order, and the completion rate is a share
-    of revenue, both as in the original dashboard view.
+    of revenue: both are part of the dashboard's definition.
     """
     total = F.sum("total_sales")
     completed = F.sum(F.when(F.col("status") == "Completed", F.col("total_sales")).otherwise(0))

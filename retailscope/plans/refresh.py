@@ -1,4 +1,4 @@
-"""Whole-layer runs: the nightly refresh and the script-order run.
+"""Whole-layer runs: the nightly refresh and the purge-then-report run.
 
 Both write every output under one run folder and return a manifest of what
 they wrote (name, path, rows), counted by reading the outputs back. Each
@@ -75,7 +75,7 @@ def nightly_sales_refresh(base: DataFrame, feed: DataFrame, holidays: DataFrame,
 
 
 def script_reports(sales: DataFrame, holidays: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """The reports of the original script, in its order."""
+    """The full report set, in its usual running order."""
     return {
         "top_products": lambda: products.top_products(sales),
         "category_revenue": lambda: products.category_revenue(sales),
@@ -111,8 +111,8 @@ def script_reports(sales: DataFrame, holidays: DataFrame) -> dict[str, Callable[
 def script_parity_run(sales: DataFrame, holidays: DataFrame, run_dir: str) -> DataFrame:
     """Purge duplicated orders into a new table, then run every report on it.
 
-    This reproduces the original script, whose later statements all read
-    the table after its in-place delete.
+    Every report then sees the purged data, as a run that deletes duplicated
+    orders in place before reporting would.
     """
     spark = sales.sparkSession
     purged_path = f"{run_dir}/purged_sales"
