@@ -9,6 +9,7 @@ means a lost executor costs at most the step in flight.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,26 @@ from retailscope.plans import incremental, publish
 from retailscope.sources.sales import SALES_COLUMNS, SALES_SCHEMA
 
 
+# Independent outputs written at once; Spark schedules the concurrent jobs
+# over the same executors, which keeps them busy between small stages.
+PARALLEL_WRITES = 4
+
+
 def _write(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def _write_all(outputs: dict[str, Callable[[], DataFrame]], root: str,
+               parallel: int = PARALLEL_WRITES) -> dict[str, str]:
+    """Build and write each output under ``root``; return name -> path."""
+    paths = {name: f"{root}/{name}" for name in outputs}
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [pool.submit(lambda n=name: _write(outputs[n](), paths[n])) for name in outputs]
+        for f in futures:
+            f.result()
+    return paths
+
+
 def _manifest(spark: SparkSession, written: dict[str, str]) -> DataFrame:
     parts = [spark.read.parquet(path).agg(F.lit(name).alias("output"), F.lit(path).alias("path"),
                                           F.count(F.lit(1)).alias("row_count"))
@@ -64,10 +81,9 @@ def nightly_sales_refresh(base: DataFrame, feed: DataFrame, holidays: DataFrame,
     _write(quality.drop_duplicate_rows(loaded.select(*SALES_COLUMNS)), clean_path)
     clean = spark.read.schema(SALES_SCHEMA).parquet(clean_path)
     written = {"clean_sales": clean_path}
-    for name, df in dashboard_tables(clean, holidays).items():
-        path = f"{run_dir}/dashboard/{name}"
-        _write(df, path)
-        written[name] = path
+    tables = dashboard_tables(clean, holidays)
+    written.update(_write_all({name: (lambda df=df: df) for name, df in tables.items()},
+                              f"{run_dir}/dashboard"))
     bundle = publish.export_report_bundle(clean, f"{run_dir}/exports")
     manifest = _manifest(spark, written)
     return manifest.unionByName(publish.read_back_csv(
@@ -118,8 +134,5 @@ def script_parity_run(sales: DataFrame, holidays: DataFrame, run_dir: str) -> Da
     purged_path = f"{run_dir}/purged_sales"
     purged = publish.write_purged_sales(sales, purged_path)
     written = {"purged_sales": purged_path}
-    for name, build in script_reports(purged, holidays).items():
-        path = f"{run_dir}/reports/{name}"
-        _write(build(), path)
-        written[name] = path
+    written.update(_write_all(script_reports(purged, holidays), f"{run_dir}/reports"))
     return _manifest(spark, written)
