@@ -111,7 +111,7 @@ def append_feed_to_sales(base: DataFrame, feed: DataFrame, table_dir: str) -> Da
     their load time. A row already present (all eleven columns equal, NULL
     equal to NULL) is not added again, so a rerun adds nothing. Existing
     rows are compared only within the order-date range the new rows cover,
-    which keeps the comparison to recent data.
+    which keeps the comparison to recent data, and only as distinct rows.
     """
     spark = base.sparkSession
     current = sales_table(spark, base, table_dir)
@@ -122,7 +122,10 @@ def append_feed_to_sales(base: DataFrame, feed: DataFrame, table_dir: str) -> Da
     if not n:
         candidates.unpersist()
         return current
-    nearby = current.where(F.col("order_date").between(F.lit(lo), F.lit(hi)))
+    # Existence is all the comparison needs, so repeated rows are collapsed
+    # first (map-side); a large set of copies then can not skew the join.
+    nearby = (current.where(F.col("order_date").between(F.lit(lo), F.lit(hi)))
+              .select(*SALES_COLUMNS).distinct())
     on = [candidates[c].eqNullSafe(nearby[c]) for c in SALES_COLUMNS]
     fresh = candidates.join(nearby, on, "left_anti").select(*ORDER_LINES_SCHEMA.fieldNames())
     fresh.write.mode("errorifexists").parquet(committed.next_batch(spark, table_dir))
