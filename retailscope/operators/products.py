@@ -99,20 +99,28 @@ def cross_category_pairs(sales: DataFrame) -> DataFrame:
     counted per distinct set, and pairs are produced from the distinct sets
     only, so no order's rows are ever paired with each other.
     ``share_of_orders`` is relative to all orders with a category.
+
+    Every basket also emits one total row, so the count of all orders comes
+    out of the same grouped aggregate as the pair counts; the window that
+    spreads it runs over the pair table, which is bounded by the number of
+    categories squared rather than by the data.
     """
     baskets = (sales.where(F.col("order_id").isNotNull() & F.col("category").isNotNull())
                .select("order_id", "category").distinct()
                .groupBy("order_id").agg(F.array_sort(F.collect_list("category")).alias("basket"))
                .groupBy("basket").agg(F.count(F.lit(1)).alias("orders")))
-    pairs = F.expr("""flatten(transform(basket, (a, i) ->
-        transform(slice(basket, i + 2, greatest(size(basket) - i - 1, 0)),
-                  b -> named_struct('category_a', a, 'category_b', b))))""")
-    # Distinct baskets are bounded by the category combinations, not by the
-    # table, so one window over them for the grand total is small.
-    with_total = baskets.withColumn("all_orders", F.sum("orders").over(Window.partitionBy()))
-    exploded = with_total.select(F.explode(pairs).alias("p"), "orders", "all_orders")
-    return (exploded.groupBy("p.category_a", "p.category_b")
-            .agg(F.sum("orders").alias("orders"), F.max("all_orders").alias("all_orders"))
+    pairs = F.expr("""concat(
+        array(named_struct('is_total', true, 'category_a', CAST(NULL AS STRING),
+                           'category_b', CAST(NULL AS STRING))),
+        flatten(transform(basket, (a, i) ->
+          transform(slice(basket, i + 2, greatest(size(basket) - i - 1, 0)),
+                    b -> named_struct('is_total', false, 'category_a', a, 'category_b', b)))))""")
+    counted = (baskets.select(F.explode(pairs).alias("p"), "orders")
+               .groupBy("p.is_total", "p.category_a", "p.category_b")
+               .agg(F.sum("orders").alias("orders")))
+    all_orders = F.max(F.when(F.col("is_total"), F.col("orders"))).over(Window.partitionBy())
+    return (counted.withColumn("all_orders", all_orders)
+            .where(~F.col("is_total"))
             .select("category_a", "category_b", "orders",
                     (F.lit(100.0) * F.col("orders").cast("double")
                      / F.col("all_orders").cast("double")).alias("share_of_orders")))
