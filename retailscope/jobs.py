@@ -105,6 +105,10 @@ def category_month_pivot(spark, tables_dir):
     return products.category_month_pivot(sales(spark, tables_dir), year=2025)
 
 
+def category_growth_by_quarter(spark, tables_dir):
+    return products.category_growth_by_quarter(sales(spark, tables_dir))
+
+
 def cross_category_pairs(spark, tables_dir):
     return products.cross_category_pairs(sales(spark, tables_dir))
 
@@ -185,6 +189,10 @@ def mean_customer_lifespan(spark, tables_dir):
     return customers.mean_customer_lifespan(sales(spark, tables_dir))
 
 
+def customer_reorder_interval(spark, tables_dir):
+    return customers.customer_reorder_interval(sales(spark, tables_dir))
+
+
 def clv_concentration(spark, tables_dir):
     return customers.clv_concentration(sales(spark, tables_dir))
 

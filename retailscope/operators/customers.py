@@ -213,6 +213,30 @@ def mean_customer_lifespan(sales: DataFrame) -> DataFrame:
                          mean_of(F.sum("days"), F.count("days")).alias("mean_lifespan_days"))
 
 
+def customer_reorder_interval(sales: DataFrame) -> DataFrame:
+    """Days between a customer's distinct order dates, for replenishment timing.
+
+    Per customer with at least one dated row: distinct order days, first and
+    last order date, and the mean, median and longest gap in days between
+    consecutive order days (NULL with a single order day). Rows are first
+    reduced to one per customer and day, so the ordered window over a
+    customer holds at most one row per calendar day however many rows that
+    customer has.
+    """
+    days = (sales.where(F.col("order_date").isNotNull())
+            .groupBy(CUSTOMER, "order_date").agg())
+    by_day = Window.partitionBy(CUSTOMER).orderBy("order_date")
+    gaps = days.withColumn(
+        "gap", F.datediff("order_date", F.lag("order_date").over(by_day)))
+    return gaps.groupBy(CUSTOMER).agg(
+        F.count("*").alias("order_days"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+        mean_of(F.sum("gap"), F.count("gap")).alias("mean_gap_days"),
+        F.median("gap").cast("double").alias("median_gap_days"),
+        F.max("gap").alias("max_gap_days"))
+
+
 def clv_concentration(sales: DataFrame, fraction: float = 0.05,
                       bucket_rows: int = ranking.DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Share of projected value held by the top ``ceil(fraction * n)`` customers.
@@ -406,6 +430,22 @@ SELECT count(days) AS customers,
 FROM c
 """
 
+CUSTOMER_REORDER_INTERVAL_SQL = """
+WITH d AS (SELECT DISTINCT customer_name, order_date FROM order_lines
+           WHERE order_date IS NOT NULL),
+g AS (SELECT customer_name, order_date,
+             date_diff('day', lag(order_date) OVER (PARTITION BY customer_name
+                                                    ORDER BY order_date), order_date) AS gap
+      FROM d)
+SELECT customer_name, count(*) AS order_days, min(order_date) AS first_order_date,
+       max(order_date) AS last_order_date,
+       CASE WHEN count(gap) > 0 THEN CAST(sum(gap) AS DOUBLE) / CAST(count(gap) AS DOUBLE)
+       END AS mean_gap_days,
+       CAST(quantile_cont(gap, 0.5) AS DOUBLE) AS median_gap_days,
+       max(gap) AS max_gap_days
+FROM g GROUP BY customer_name
+"""
+
 CLV_CONCENTRATION_SQL = _CLV + """,
 p AS (SELECT customer_name, CAST(3.0::DOUBLE * annual_revenue AS DECIMAL(38,6)) AS value
       FROM v WHERE annual_revenue IS NOT NULL),

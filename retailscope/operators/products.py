@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailscope.functions.measures import mean_of
+from retailscope.functions.measures import mean_of, percentage
 from retailscope.functions.rules import price_band
 
 MONTH_COLUMNS = ["jan", "feb", "mar", "apr", "may", "jun",
@@ -92,6 +92,33 @@ def category_month_pivot(sales: DataFrame, year: int = 2025) -> DataFrame:
             .orderBy(F.asc_nulls_first("category")))
 
 
+def category_growth_by_quarter(sales: DataFrame) -> DataFrame:
+    """Per category and quarter: revenue and growth over the same quarter a year before.
+
+    Rows are summed to one per (category, year, quarter) first; the year
+    before is then looked up by joining that small table with itself shifted
+    by one year, so a missing year gives a NULL comparison rather than one
+    against an older year. Growth is NULL where the earlier revenue is
+    missing or zero.
+    """
+    quarterly = (sales.where(F.col("order_date").isNotNull())
+                 .groupBy("category", F.year("order_date").alias("year"),
+                          F.quarter("order_date").alias("quarter"))
+                 .agg(revenue()))
+    earlier = quarterly.select(F.col("category").alias("p_category"),
+                               (F.col("year") + 1).alias("p_year"),
+                               F.col("quarter").alias("p_quarter"),
+                               F.col("total_sales").alias("prior_year_sales"))
+    same_quarter = (F.col("category").eqNullSafe(F.col("p_category"))
+                    & (F.col("year") == F.col("p_year"))
+                    & (F.col("quarter") == F.col("p_quarter")))
+    return (quarterly.join(earlier, same_quarter, "left")
+            .select("category", "year", "quarter", "total_sales", "prior_year_sales",
+                    percentage(F.col("total_sales") - F.col("prior_year_sales"),
+                               F.col("prior_year_sales")).alias("yoy_growth_percentage"))
+            .orderBy(F.asc_nulls_first("category"), "year", "quarter"))
+
+
 def cross_category_pairs(sales: DataFrame) -> DataFrame:
     """Pairs of categories bought in the same order, with their order counts.
 
@@ -199,6 +226,17 @@ CATEGORY_MONTH_PIVOT_SQL = "SELECT category, " + ", ".join(
 FROM order_lines WHERE order_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'
 GROUP BY category ORDER BY category NULLS FIRST"""
 
+CATEGORY_GROWTH_BY_QUARTER_SQL = """
+WITH q AS (SELECT category, CAST(year(order_date) AS INTEGER) AS year,
+                  CAST(quarter(order_date) AS INTEGER) AS quarter, sum(total_sales) AS total_sales
+           FROM order_lines WHERE order_date IS NOT NULL GROUP BY 1, 2, 3)
+SELECT q.category, q.year, q.quarter, q.total_sales, p.total_sales AS prior_year_sales,
+       CASE WHEN p.total_sales <> 0 THEN 100.0::DOUBLE * CAST(q.total_sales - p.total_sales AS DOUBLE)
+                                          / CAST(p.total_sales AS DOUBLE) END AS yoy_growth_percentage
+FROM q LEFT JOIN q AS p ON q.category IS NOT DISTINCT FROM p.category
+                       AND p.year = q.year - 1 AND p.quarter = q.quarter
+"""
+
 CROSS_CATEGORY_PAIRS_SQL = """
 WITH oc AS (SELECT DISTINCT order_id, category FROM order_lines
             WHERE order_id IS NOT NULL AND category IS NOT NULL),

@@ -8,6 +8,8 @@ lost executor never takes written state with it.
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,11 +36,24 @@ def create_session(app_name: str = "retailscope", master: str | None = None,
     return builder.getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared working folder, from ``spark.checkpoint.dir``."""
+    """The cluster's shared working folder, from ``spark.checkpoint.dir``.
+
+    A session on a local master with no folder set gets a fresh folder of its
+    own, since one machine's disk is shared by all its tasks. On a cluster an
+    unset folder is an error: a machine-local folder would lose its files
+    with the executor that wrote them.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and _is_local(spark):
+        path = tempfile.mkdtemp(prefix="retailscope-", dir=os.environ.get("TMPDIR", "/tmp"))
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that write need a shared folder")

@@ -77,6 +77,14 @@ def read_order_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     return read_table(spark, path, ORDER_LINES_SCHEMA, fmt)
 
 
+# The same scan in DuckDB: the eleven business columns as stored.
+SALES_SCAN_SQL = """
+SELECT order_id, order_date, product, category, price, quantity, total_sales, customer_name,
+       customer_location, payment_method, status
+FROM order_lines
+"""
+
+
 def sales_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Every stored row, eleven business columns, values exactly as stored.
 

@@ -11,16 +11,11 @@ from retailscope import jobs
 from retailscope.operators import (
     calendar, cohorts, customers, dashboard, locations, payments, products, quality, trends)
 from retailscope.plans import incremental
-from retailscope.sources import feed
+from retailscope.sources import feed, sales
 from retailscope.streaming import sales_streams
 
-SALES_SCAN_SQL = """
-SELECT order_id, order_date, product, category, price, quantity, total_sales, customer_name,
-       customer_location, payment_method, status FROM order_lines
-"""
-
 CASES = {
-    "sales_scan": (jobs.sales_scan, SALES_SCAN_SQL),
+    "sales_scan": (jobs.sales_scan, sales.SALES_SCAN_SQL),
     "duplicate_rows": (jobs.duplicate_rows, quality.DUPLICATE_ROWS_SQL),
     "purge_duplicated_orders": (jobs.purge_duplicated_orders, quality.PURGE_DUPLICATED_ORDERS_SQL),
     "drop_duplicate_rows": (jobs.drop_duplicate_rows, quality.DROP_DUPLICATE_ROWS_SQL),
@@ -35,6 +30,8 @@ CASES = {
                                  products.CATEGORY_PRODUCT_SUMMARY_SQL),
     "category_performance": (jobs.category_performance, products.CATEGORY_PERFORMANCE_SQL),
     "category_month_pivot": (jobs.category_month_pivot, products.CATEGORY_MONTH_PIVOT_SQL),
+    "category_growth_by_quarter": (jobs.category_growth_by_quarter,
+                                   products.CATEGORY_GROWTH_BY_QUARTER_SQL),
     "cross_category_pairs": (jobs.cross_category_pairs, products.CROSS_CATEGORY_PAIRS_SQL),
     "payment_status_totals": (jobs.payment_status_totals, payments.PAYMENT_STATUS_TOTALS_SQL),
     "payment_status_counts": (jobs.payment_status_counts, payments.PAYMENT_STATUS_COUNTS_SQL),
@@ -53,6 +50,8 @@ CASES = {
     "customer_lifetime_value": (jobs.customer_lifetime_value,
                                 customers.CUSTOMER_LIFETIME_VALUE_SQL),
     "mean_customer_lifespan": (jobs.mean_customer_lifespan, customers.MEAN_CUSTOMER_LIFESPAN_SQL),
+    "customer_reorder_interval": (jobs.customer_reorder_interval,
+                                  customers.CUSTOMER_REORDER_INTERVAL_SQL),
     "clv_concentration": (jobs.clv_concentration, customers.CLV_CONCENTRATION_SQL),
     "customer_journey": (jobs.customer_journey, customers.CUSTOMER_JOURNEY_SQL),
     "customer_funnel": (jobs.customer_funnel, customers.CUSTOMER_FUNNEL_SQL),
