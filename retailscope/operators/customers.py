@@ -224,7 +224,7 @@ def customer_reorder_interval(sales: DataFrame) -> DataFrame:
     customer has.
     """
     days = (sales.where(F.col("order_date").isNotNull())
-            .groupBy(CUSTOMER, "order_date").agg())
+            .select(CUSTOMER, "order_date").distinct())
     by_day = Window.partitionBy(CUSTOMER).orderBy("order_date")
     gaps = days.withColumn(
         "gap", F.datediff("order_date", F.lag("order_date").over(by_day)))
