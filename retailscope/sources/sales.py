@@ -40,16 +40,13 @@ class SchemaMismatchError(ValueError):
     """A stored table does not have the declared column types."""
 
 
-def check_stored_schema(spark: SparkSession, path: str, schema: T.StructType,
-                        fmt: str = "parquet") -> None:
-    """Fail unless the stored files carry every declared column with its type.
+def check_schema(path: str, stored_schema: T.StructType, schema: T.StructType) -> None:
+    """Fail unless ``stored_schema`` carries every declared column with its type.
 
-    Only file footers are read. Values are never coerced: a column stored as
-    another type is an error, not a cast.
+    Values are never coerced: a column stored as another type is an error,
+    not a cast.
     """
-    if fmt != "parquet":
-        return
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    stored = {f.name: f.dataType for f in stored_schema.fields}
     problems = []
     for field in schema.fields:
         found = stored.get(field.name)
@@ -64,8 +61,17 @@ def check_stored_schema(spark: SparkSession, path: str, schema: T.StructType,
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
                fmt: str = "parquet") -> DataFrame:
-    """Read ``path`` with ``schema``, after checking the stored types."""
-    check_stored_schema(spark, path, schema, fmt)
+    """Read ``path`` with ``schema``, after checking the stored types.
+
+    Parquet carries its own types, so the files are listed once and their
+    footer schema is checked before the declared columns are projected;
+    columns outside ``schema`` never reach the scan. CSV has no stored
+    types and is read with ``schema`` directly, failing on a malformed row.
+    """
+    if fmt == "parquet":
+        stored = spark.read.format(fmt).load(path)
+        check_schema(path, stored.schema, schema)
+        return stored.select(*[f.name for f in schema.fields])
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true").option("mode", "FAILFAST")
