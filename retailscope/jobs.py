@@ -71,6 +71,18 @@ def customer_name_variants(spark, tables_dir):
     return quality.customer_name_variants(sales(spark, tables_dir))
 
 
+def product_name_variants(spark, tables_dir):
+    return quality.product_name_variants(sales(spark, tables_dir))
+
+
+def line_total_mismatches(spark, tables_dir):
+    return quality.line_total_mismatches(sales(spark, tables_dir))
+
+
+def redelivered_rows(spark, tables_dir):
+    return quality.redelivered_rows(order_lines(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- products
 
 def top_products(spark, tables_dir):
@@ -109,6 +121,10 @@ def category_growth_by_quarter(spark, tables_dir):
     return products.category_growth_by_quarter(sales(spark, tables_dir))
 
 
+def basket_size_distribution(spark, tables_dir):
+    return products.basket_size_distribution(sales(spark, tables_dir))
+
+
 def cross_category_pairs(spark, tables_dir):
     return products.cross_category_pairs(sales(spark, tables_dir))
 
@@ -223,6 +239,10 @@ def cohort_six_month_retention(spark, tables_dir):
     return cohorts.cohort_six_month_retention(sales(spark, tables_dir))
 
 
+def new_vs_returning_customers(spark, tables_dir):
+    return cohorts.new_vs_returning_customers(sales(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- time series
 
 def monthly_sales(spark, tables_dir):
@@ -249,6 +269,10 @@ def monthly_performance(spark, tables_dir):
     return trends.monthly_performance(sales(spark, tables_dir))
 
 
+def pending_backlog(spark, tables_dir):
+    return trends.pending_backlog(sales(spark, tables_dir))
+
+
 def quarterly_sales(spark, tables_dir):
     return trends.quarterly_sales(sales(spark, tables_dir))
 

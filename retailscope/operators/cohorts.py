@@ -108,6 +108,29 @@ def cohort_six_month_retention(sales: DataFrame, months: int = 6) -> DataFrame:
             .orderBy("cohort_month"))
 
 
+
+def new_vs_returning_customers(sales: DataFrame) -> DataFrame:
+    """Per ``yyyy-MM`` month: customers buying for the first time and returning ones.
+
+    A customer is new in the month of their earliest dated row and
+    returning in every later month with a row. Revenue is split the same
+    way; ``returning_share`` is the percentage of the month's active
+    customers who had bought before. Built on the one-row-per-customer-month
+    table, so no raw row is joined or windowed.
+    """
+    months = customer_months(sales).where(F.col("month").isNotNull())
+    is_new = F.col("offset") == 0
+    active = F.count(F.lit(1))
+    returning = F.count_if(~is_new)
+    return (months.groupBy(_index_label(F.col("month")).alias("month"))
+            .agg(F.count_if(is_new).alias("new_customers"),
+                 returning.alias("returning_customers"),
+                 F.sum(F.when(is_new, F.col("revenue"))).alias("new_customer_sales"),
+                 F.sum(F.when(~is_new, F.col("revenue"))).alias("returning_customer_sales"),
+                 percentage(returning, active).alias("returning_share"))
+            .orderBy("month"))
+
+
 _FIRST = """
 WITH f AS (SELECT customer_name, min(order_date) AS first_date
            FROM order_lines WHERE customer_name IS NOT NULL GROUP BY customer_name),
@@ -157,3 +180,19 @@ SELECT strftime(f.first_date, '%Y-%m') AS cohort_month, count(*) AS cohort_size,
        100.0::DOUBLE * CAST(count(r.customer_name) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS retention_rate
 FROM f LEFT JOIN r ON f.customer_name = r.customer_name GROUP BY 1
 """
+
+NEW_VS_RETURNING_CUSTOMERS_SQL = """
+WITH cm AS (SELECT customer_name, year(order_date) * 12 + month(order_date) - 1 AS m,
+                   sum(total_sales) AS revenue
+            FROM order_lines WHERE customer_name IS NOT NULL AND order_date IS NOT NULL
+            GROUP BY 1, 2),
+f AS (SELECT customer_name, min(m) AS fm FROM cm GROUP BY 1)
+SELECT strftime(make_date(CAST(cm.m // 12 AS INTEGER), CAST(cm.m % 12 + 1 AS INTEGER), 1), '%Y-%m')
+         AS month,
+       count(*) FILTER (WHERE cm.m = f.fm) AS new_customers,
+       count(*) FILTER (WHERE cm.m > f.fm) AS returning_customers,
+       CAST(sum(revenue) FILTER (WHERE cm.m = f.fm) AS DECIMAL(38,2)) AS new_customer_sales,
+       CAST(sum(revenue) FILTER (WHERE cm.m > f.fm) AS DECIMAL(38,2)) AS returning_customer_sales,
+       100.0::DOUBLE * count(*) FILTER (WHERE cm.m > f.fm) / count(*) AS returning_share
+FROM cm JOIN f USING (customer_name) GROUP BY 1
+"""

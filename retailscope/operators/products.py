@@ -119,6 +119,29 @@ def category_growth_by_quarter(sales: DataFrame) -> DataFrame:
             .orderBy(F.asc_nulls_first("category"), "year", "quarter"))
 
 
+def basket_size_distribution(sales: DataFrame) -> DataFrame:
+    """Orders by number of lines, with their revenue and share of all orders.
+
+    Every stored row of an order counts as a line, repeats included, as
+    revenue does; rows without an order id are left out. Lines are counted
+    per order first (combined map-side, so a very large order is summed in
+    parallel), and the final window runs over one row per basket size.
+    """
+    orders = (sales.where(F.col("order_id").isNotNull())
+              .groupBy("order_id")
+              .agg(F.count(F.lit(1)).alias("line_count"),
+                   F.sum("total_sales").alias("order_sales")))
+    return (orders.groupBy("line_count")
+            .agg(F.count(F.lit(1)).alias("order_count"),
+                 F.sum("order_sales").alias("total_sales"),
+                 mean_of(F.sum("order_sales"), F.count("order_sales"))
+                 .alias("average_order_value"))
+            .withColumn("order_share",
+                        percentage(F.col("order_count"),
+                                   F.sum("order_count").over(Window.partitionBy())))
+            .orderBy("line_count"))
+
+
 def cross_category_pairs(sales: DataFrame) -> DataFrame:
     """Pairs of categories bought in the same order, with their order counts.
 
@@ -248,3 +271,13 @@ SELECT category_a, category_b, orders,
        100.0::DOUBLE * CAST(orders AS DOUBLE) / CAST(n AS DOUBLE) AS share_of_orders
 FROM pairs, total
 """
+
+BASKET_SIZE_DISTRIBUTION_SQL = """
+WITH o AS (SELECT order_id, count(*) AS line_count, sum(total_sales) AS order_sales
+           FROM order_lines WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT line_count, count(*) AS order_count, CAST(sum(order_sales) AS DECIMAL(38,2)) AS total_sales,
+       CASE WHEN count(order_sales) > 0 THEN CAST(sum(order_sales) AS DOUBLE) / count(order_sales)
+       END AS average_order_value,
+       100.0::DOUBLE * count(*) / sum(count(*)) OVER () AS order_share
+FROM o GROUP BY line_count
+"""

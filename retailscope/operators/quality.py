@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailscope.functions.measures import percentage
 from retailscope.sources.sales import SALES_COLUMNS
 
 # Output rows of one copy set generated per task when numbering copies.
@@ -87,21 +88,96 @@ def normalized_name(name: F.Column) -> F.Column:
     return F.lower(F.regexp_replace(F.regexp_replace(name, r"^\s+|\s+$", ""), r"\s+", " "))
 
 
-def customer_name_variants(sales: DataFrame) -> DataFrame:
-    """Normalised names that cover two or more stored spellings.
+def name_variants(sales: DataFrame, column: str) -> DataFrame:
+    """Normalised values of ``column`` that cover two or more stored spellings.
 
     Counting per spelling first keeps the later grouping to one row per
-    spelling, however many rows a name has.
+    spelling, however many rows a value has.
     """
-    spellings = (sales.where(F.col("customer_name").isNotNull())
-                 .groupBy("customer_name").agg(F.count(F.lit(1)).alias("rows")))
-    return (spellings.groupBy(normalized_name(F.col("customer_name")).alias("normalized_name"))
+    spellings = (sales.where(F.col(column).isNotNull())
+                 .groupBy(column).agg(F.count(F.lit(1)).alias("rows")))
+    return (spellings.groupBy(normalized_name(F.col(column)).alias("normalized_name"))
             .agg(F.count(F.lit(1)).alias("variant_count"),
-                 F.array_sort(F.collect_list("customer_name")).alias("variants"),
+                 F.array_sort(F.collect_list(column)).alias("variants"),
                  F.sum("rows").alias("row_count"))
             .where(F.col("variant_count") >= 2))
 
 
+def customer_name_variants(sales: DataFrame) -> DataFrame:
+    """Customer names that differ only in case or white space."""
+    return name_variants(sales, "customer_name")
+
+
+def product_name_variants(sales: DataFrame) -> DataFrame:
+    """Product names that differ only in case or white space, such as a
+    trailing space, which split one product's revenue over two rows."""
+    return name_variants(sales, "product")
+
+
+def line_total_mismatches(sales: DataFrame) -> DataFrame:
+    """Per category: lines whose stored total is not price times quantity.
+
+    Only lines with price, quantity and total all present are checked.
+    ``mismatch_amount`` sums ``total_sales - price * quantity`` over the
+    mismatched lines (negative when totals fall short), NULL when none
+    differ; ``mismatch_percentage`` is their share of checked lines. A NULL
+    category is a group of its own.
+    """
+    expected = F.col("price") * F.col("quantity")
+    checked = (F.col("price").isNotNull() & F.col("quantity").isNotNull()
+               & F.col("total_sales").isNotNull())
+    differs = checked & (F.col("total_sales") != expected)
+    checked_rows = F.count_if(checked)
+    mismatched_rows = F.count_if(differs)
+    return (sales.groupBy("category")
+            .agg(checked_rows.alias("checked_rows"),
+                 mismatched_rows.alias("mismatched_rows"),
+                 F.sum(F.when(differs, F.col("total_sales") - expected))
+                 .cast("decimal(38,2)").alias("mismatch_amount"),
+                 percentage(mismatched_rows, checked_rows).alias("mismatch_percentage"))
+            .orderBy(F.asc_nulls_first("category")))
+
+
+def redelivered_rows(order_lines: DataFrame) -> DataFrame:
+    """Later loads of a business row first loaded at an earlier time.
+
+    One output row per business row (the eleven columns, NULL equal to
+    NULL) and later load time: when it was first loaded, when again, how
+    many copies arrived at that later time, the row's number of distinct
+    load times and copies over all of them, and the delay in whole days.
+    Copies sharing one load time are exact copies, reported by
+    ``duplicate_rows``; this report isolates re-deliveries by the loader.
+
+    Rows are counted per (row, load time) and the first load per row is a
+    grouped minimum, both combined map-side; the two are then joined on
+    the row, so a row loaded very many times is a skewed join partition that
+    adaptive execution splits, never one window task.
+    """
+    # A NULL load time can never be a later load; dropping it up front gives
+    # both join sides the same plan, so the grouped loads are computed once.
+    loads = (order_lines.where(F.col("ingested_at").isNotNull())
+             .groupBy(*SALES_COLUMNS, "ingested_at")
+             .agg(F.count(F.lit(1)).alias("copies")))
+    first = (loads.groupBy(*SALES_COLUMNS)
+             .agg(F.min("ingested_at").alias("first_loaded_at"),
+                  F.count(F.lit(1)).alias("load_times"),
+                  F.sum("copies").alias("total_copies"))
+             .where(F.col("load_times") > 1)
+             .select(*[F.col(c).alias(f"_f_{c}") for c in SALES_COLUMNS], "first_loaded_at",
+                     "load_times", "total_copies"))
+    same_row = None
+    for c in SALES_COLUMNS:
+        cond = F.col(c).eqNullSafe(F.col(f"_f_{c}"))
+        same_row = cond if same_row is None else same_row & cond
+    later = loads.join(first, same_row, "inner").where(
+        F.col("ingested_at") > F.col("first_loaded_at"))
+    return later.select(
+        *SALES_COLUMNS, "first_loaded_at", F.col("ingested_at").alias("loaded_at"), "copies",
+        "load_times", "total_copies",
+        F.floor((F.unix_micros("ingested_at") - F.unix_micros("first_loaded_at"))
+                / F.lit(86_400_000_000)).cast("int").alias("delay_days"))
+
+
 DUPLICATE_ROWS_SQL = f"""
 SELECT {_COLS_SQL}, CAST(row_num AS INTEGER) AS row_num
 FROM (SELECT *, row_number() OVER (PARTITION BY {_COLS_SQL}) AS row_num FROM order_lines)
@@ -124,14 +200,49 @@ VALIDATE_SALES_SQL = "SELECT count(*) AS row_count, " + ", ".join(
   count(*) FILTER (WHERE order_date < DATE '2025-01-01' OR order_date > DATE '2025-12-31') AS dates_out_of_range
 FROM order_lines"""
 
-CUSTOMER_NAME_VARIANTS_SQL = r"""
+def name_variants_sql(column: str) -> str:
+    """DuckDB statement for :func:`name_variants` over ``column``."""
+    return rf"""
 WITH sp AS (
-  SELECT customer_name, count(*) AS n FROM order_lines
-  WHERE customer_name IS NOT NULL GROUP BY customer_name)
-SELECT lower(regexp_replace(regexp_replace(customer_name, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g'))
+  SELECT {column}, count(*) AS n FROM order_lines
+  WHERE {column} IS NOT NULL GROUP BY {column})
+SELECT lower(regexp_replace(regexp_replace({column}, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g'))
          AS normalized_name,
        count(*) AS variant_count,
-       list_sort(list(customer_name)) AS variants,
+       list_sort(list({column})) AS variants,
        CAST(sum(n) AS BIGINT) AS row_count
 FROM sp GROUP BY 1 HAVING count(*) >= 2
 """
+
+
+CUSTOMER_NAME_VARIANTS_SQL = name_variants_sql("customer_name")
+
+PRODUCT_NAME_VARIANTS_SQL = name_variants_sql("product")
+
+LINE_TOTAL_MISMATCHES_SQL = """
+WITH l AS (SELECT category, total_sales, price * quantity AS expected,
+                  price IS NOT NULL AND quantity IS NOT NULL AND total_sales IS NOT NULL AS checked
+           FROM order_lines)
+SELECT category,
+       count(*) FILTER (WHERE checked) AS checked_rows,
+       count(*) FILTER (WHERE checked AND total_sales <> expected) AS mismatched_rows,
+       CAST(sum(total_sales - expected) FILTER (WHERE checked AND total_sales <> expected)
+            AS DECIMAL(38,2)) AS mismatch_amount,
+       CASE WHEN count(*) FILTER (WHERE checked) > 0
+            THEN 100.0::DOUBLE * count(*) FILTER (WHERE checked AND total_sales <> expected)
+                 / count(*) FILTER (WHERE checked) END AS mismatch_percentage
+FROM l GROUP BY category
+"""
+
+REDELIVERED_ROWS_SQL = f"""
+WITH loads AS (SELECT {_COLS_SQL}, ingested_at, count(*) AS copies
+               FROM order_lines WHERE ingested_at IS NOT NULL GROUP BY ALL),
+f AS (SELECT {_COLS_SQL}, min(ingested_at) OVER (PARTITION BY {_COLS_SQL}) AS first_loaded_at,
+             count(*) OVER (PARTITION BY {_COLS_SQL}) AS load_times,
+             CAST(sum(copies) OVER (PARTITION BY {_COLS_SQL}) AS BIGINT) AS total_copies,
+             ingested_at, copies FROM loads)
+SELECT {_COLS_SQL}, first_loaded_at, ingested_at AS loaded_at, copies, load_times, total_copies,
+       CAST(floor((epoch_us(ingested_at) - epoch_us(first_loaded_at)) / 86400000000) AS INTEGER)
+         AS delay_days
+FROM f WHERE ingested_at > first_loaded_at
+"""

@@ -225,6 +225,28 @@ def monthly_sales_as_known_at(order_lines: DataFrame, known_at: dt.datetime) ->
                      - F.coalesce(F.col("total_sales"), zero)).alias("restatement")))
 
 
+def pending_backlog(sales: DataFrame) -> DataFrame:
+    """Per ``yyyy-MM`` order month: lines, orders and revenue still ``Pending``.
+
+    ``pending_share`` is the pending revenue as a percentage of the month's
+    revenue (NULL when that is zero or missing). Recent months carry most
+    of the backlog, since orders settle some days after they are placed.
+    Undated rows are left out.
+    """
+    pending = F.col("status") == "Pending"
+    pending_sales = F.coalesce(F.sum(F.when(pending, F.col("total_sales"))),
+                               F.lit(0).cast("decimal(28,2)"))
+    total = F.sum("total_sales")
+    return (sales.where(F.col(DATE).isNotNull())
+            .groupBy(month_label(DATE).alias("month"))
+            .agg(F.count_if(pending).alias("pending_rows"),
+                 F.count_distinct(F.when(pending, F.col("order_id"))).alias("pending_orders"),
+                 pending_sales.alias("pending_sales"),
+                 total.alias("total_sales"),
+                 percentage(pending_sales, total).alias("pending_share"))
+            .orderBy("month"))
+
+
 MONTHLY_SALES_SQL = """
 SELECT CAST(year(order_date) AS INTEGER) AS sales_year, CAST(month(order_date) AS INTEGER) AS sales_month,
        CAST(sum(total_sales) AS DECIMAL(28,2)) AS total_sales
@@ -361,3 +383,16 @@ SELECT CAST(year(order_date) AS INTEGER) AS sales_year, CAST(month(order_date) A
 FROM order_lines GROUP BY 1, 2
 HAVING count(*) FILTER (WHERE ingested_at <= TIMESTAMPTZ '{known_at}') > 0
 """
+
+PENDING_BACKLOG_SQL = """
+SELECT strftime(order_date, '%Y-%m') AS month,
+       count(*) FILTER (WHERE status = 'Pending') AS pending_rows,
+       count(DISTINCT order_id) FILTER (WHERE status = 'Pending') AS pending_orders,
+       CAST(coalesce(sum(total_sales) FILTER (WHERE status = 'Pending'), 0) AS DECIMAL(28,2))
+         AS pending_sales,
+       CAST(sum(total_sales) AS DECIMAL(28,2)) AS total_sales,
+       CASE WHEN sum(total_sales) <> 0
+            THEN 100.0::DOUBLE * CAST(coalesce(sum(total_sales) FILTER (WHERE status = 'Pending'), 0)
+                                      AS DOUBLE) / CAST(sum(total_sales) AS DOUBLE) END AS pending_share
+FROM order_lines WHERE order_date IS NOT NULL GROUP BY 1
+"""

@@ -21,6 +21,9 @@ CASES = {
     "drop_duplicate_rows": (jobs.drop_duplicate_rows, quality.DROP_DUPLICATE_ROWS_SQL),
     "validate_sales": (jobs.validate_sales, quality.VALIDATE_SALES_SQL),
     "customer_name_variants": (jobs.customer_name_variants, quality.CUSTOMER_NAME_VARIANTS_SQL),
+    "product_name_variants": (jobs.product_name_variants, quality.PRODUCT_NAME_VARIANTS_SQL),
+    "line_total_mismatches": (jobs.line_total_mismatches, quality.LINE_TOTAL_MISMATCHES_SQL),
+    "redelivered_rows": (jobs.redelivered_rows, quality.REDELIVERED_ROWS_SQL),
     "top_products": (jobs.top_products, products.TOP_PRODUCTS_SQL),
     "category_revenue": (jobs.category_revenue, products.CATEGORY_REVENUE_SQL),
     "price_range": (jobs.price_range, products.PRICE_RANGE_SQL),
@@ -33,6 +36,8 @@ CASES = {
     "category_growth_by_quarter": (jobs.category_growth_by_quarter,
                                    products.CATEGORY_GROWTH_BY_QUARTER_SQL),
     "cross_category_pairs": (jobs.cross_category_pairs, products.CROSS_CATEGORY_PAIRS_SQL),
+    "basket_size_distribution": (jobs.basket_size_distribution,
+                                 products.BASKET_SIZE_DISTRIBUTION_SQL),
     "payment_status_totals": (jobs.payment_status_totals, payments.PAYMENT_STATUS_TOTALS_SQL),
     "payment_status_counts": (jobs.payment_status_counts, payments.PAYMENT_STATUS_COUNTS_SQL),
     "payment_performance": (jobs.payment_performance, payments.PAYMENT_PERFORMANCE_SQL),
@@ -61,12 +66,15 @@ CASES = {
     "cohort_revenue": (jobs.cohort_revenue, cohorts.COHORT_REVENUE_SQL),
     "cohort_six_month_retention": (jobs.cohort_six_month_retention,
                                    cohorts.COHORT_SIX_MONTH_RETENTION_SQL),
+    "new_vs_returning_customers": (jobs.new_vs_returning_customers,
+                                   cohorts.NEW_VS_RETURNING_CUSTOMERS_SQL),
     "monthly_sales": (jobs.monthly_sales, trends.MONTHLY_SALES_SQL),
     "monthly_sales_ranked": (jobs.monthly_sales_ranked, trends.MONTHLY_SALES_RANKED_SQL),
     "running_sales": (jobs.running_sales, trends.RUNNING_SALES_SQL),
     "moving_averages": (jobs.moving_averages, trends.MOVING_AVERAGES_SQL),
     "sales_overview": (jobs.sales_overview, trends.SALES_OVERVIEW_SQL),
     "monthly_performance": (jobs.monthly_performance, trends.MONTHLY_PERFORMANCE_SQL),
+    "pending_backlog": (jobs.pending_backlog, trends.PENDING_BACKLOG_SQL),
     "quarterly_sales": (jobs.quarterly_sales, trends.QUARTERLY_SALES_SQL),
     "month_of_year_sales": (jobs.month_of_year_sales, trends.MONTH_OF_YEAR_SALES_SQL),
     "weekday_sales": (jobs.weekday_sales, trends.WEEKDAY_SALES_SQL),
