@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailscope.llm import (
-    adaptive_quality, pattern_packing, slot_sharding, token_counts, token_files)
+    adaptive_quality, pattern_packing, phrase_index, slot_sharding, token_counts, token_files)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -53,3 +53,13 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pieces of all documents packed into sequences of 2,048 tokens."""
     return pattern_packing.pack_documents(
         read_table(spark, tables_dir, "documents"), tokenizer("word_bpe_49k.json"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document that lie in passages of benchmark items."""
+    found = phrase_index.find_benchmark_passages(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"), "n_near")
