@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailscope.llm import (
-    adaptive_quality, pattern_packing, phrase_index, slot_sharding, token_counts, token_files)
+    adaptive_quality, contextual_pii, near_duplicates, pattern_packing, phrase_index, slot_sharding, token_counts, token_files)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,22 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"), "n_near")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of personal data in each document: those found by form are counted and digested."""
+    found = contextual_pii.with_personal_data(read_table(spark, tables_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["base"])
+    return found.select(
+        "doc.doc_id",
+        *(F.size(F.filter("spans", lambda s: s["base"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
+          for kind in contextual_pii.KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates of each document, and whether it is the one to keep."""
+    return near_duplicates.find_near_duplicates(read_table(spark, tables_dir, "documents")).select(
+        "doc.doc_id", "n_shingles", "component_id", "kept")
