@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailscope.llm import (
-    adaptive_quality, contextual_pii, near_duplicates, pattern_packing, phrase_index, slot_sharding, token_counts, token_files)
+    adaptive_quality, contextual_pii, html_wrappers, lattice_scores, near_duplicates, pattern_packing,
+    phrase_index, slot_sharding, token_counts, token_files)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -82,3 +83,15 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates of each document, and whether it is the one to keep."""
     return near_duplicates.find_near_duplicates(read_table(spark, tables_dir, "documents")).select(
         "doc.doc_id", "n_shingles", "component_id", "kept")
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of each document under the subword lattice and under word counts."""
+    return lattice_scores.score_documents(
+        read_table(spark, tables_dir, "documents"), tokenizer("piece_bpe_32k.model"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    return html_wrappers.extract_main_text(read_table(spark, tables_dir, "pages")).select(
+        "page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
