@@ -4,8 +4,10 @@ A text is its set of 2-word shingles. Equal sets are one node. Nodes that
 agree on a band of MinHash values are candidates; an odd sketch, a bitmap of
 the parity of hashed MinHash samples, rejects most false ones by a population
 count; the rest are confirmed on their full sets. Within a bucket all nodes are
-first compared with one of them, and then only nodes that are still in different
-components, so a large group of copies never meets itself pair by pair.
+first compared with its most central one. Nodes of a bucket that are then still in
+different components are compared only where they share one of their rarest
+shingles, as similar sets must. So neither a large group of copies nor texts
+around a common passage meet pair by pair.
 """
 
 from __future__ import annotations
@@ -26,8 +28,10 @@ from retailscope.llm.words import in_slices, split_words
 
 #: At the similarity 0.8, 32 bands of 5 values miss a pair once in 300,000 times.
 BANDS, ROWS = 32, 5
-SAMPLES = BANDS * ROWS
-SKETCH_BITS = 512
+
+#: MinHash samples, of which the bands take the first, and the bits that all are folded into.
+SAMPLES = 512
+SKETCH_BITS = 1024
 SHINGLES_AT_ONCE = 4096
 
 RANDOM = np.random.default_rng(2)
@@ -63,7 +67,7 @@ def sketch(texts: pa.Array) -> pa.Array:
             part = shingles[at:at + SHINGLES_AT_ONCE].astype(np.uint32)
             np.minimum(row, (FACTORS[:, None] * part).min(axis=1), out=row)
     wide = lowest.astype(np.uint64)
-    bands = mixed((wide.reshape(-1, BANDS, ROWS) * ROW_FACTORS).sum(axis=2, dtype=np.uint64) + ROW_FACTORS[:, 0])
+    bands = mixed((wide[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS) * ROW_FACTORS).sum(axis=2, dtype=np.uint64) + ROW_FACTORS[:, 0])
     places = mixed(wide * ODD[0] + SAMPLE_KEYS) >> np.uint64(64 - int(math.log2(SKETCH_BITS)))
     counts = np.bincount((places.astype(np.int64) + np.arange(len(sets))[:, None] * SKETCH_BITS).ravel(),
                          minlength=len(sets) * SKETCH_BITS)
@@ -83,6 +87,35 @@ def sketches(texts: pa.Array) -> pa.Array:
     return in_slices(sketch, texts)
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def shingles(texts: pa.Array) -> pa.Array:
+    """The shingle set of each text, as hashes."""
+    sets = shingle_sets(texts)
+    return pa.ListArray.from_arrays(
+        pa.array(np.cumsum([0, *map(len, sets)]).astype(np.int32)),
+        pa.array(np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)))
+
+
+def pairs_with_rare_shingles(nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes of different parts that may be similar enough; none is missed.
+
+    Sets that share a given part of their union have a shingle in common among
+    the rarest of each: all but that part of the set, and one more.
+    """
+    sets = stored(nodes.select("node", "part", F.explode(shingles("text")).alias("shingle")), "open-shingles")
+    counts = sets.groupBy("shingle").count().where("count > 1")
+    sizes = sets.groupBy("node").agg(F.count("*").alias("size"))
+    listed = sets.join(counts, "shingle").groupBy("node", "part").agg(
+        F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("common")).join(sizes, "node")
+    wanted = F.floor(F.col("size") * (100 - percent) / 100) + 1 - (F.col("size") - F.size("common"))
+    rare = stored(listed.where(wanted > 0).select("node", "part", F.explode(
+        F.slice("common", F.lit(1), wanted.cast("int"))).alias("c")).select("node", "part", "c.shingle"), "rare-shingles")
+    others = rare.select("shingle", F.col("part").alias("other")).distinct()
+    facing = rare.join(others, "shingle").where("part < other").select("shingle", F.col("node").alias("a"), "other")
+    return facing.join(rare.select("shingle", F.col("part").alias("other"), F.col("node").alias("b")),
+                       ["shingle", "other"]).select("a", "b")
+
+
 def estimated_similarity(a: Column, b: Column) -> Column:
     """Jaccard similarity by the population count of two odd sketches' XOR."""
     flipped = sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
@@ -116,21 +149,29 @@ def find_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str
     but give no component its id.
     """
     rows = documents.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"), sketches(F.col(text)).alias("s"))
-    # A MinHash estimate of 160 samples strays by 0.03; seven times that loses no pair.
-    least = percent / 100 - 7 * math.sqrt(percent / 100 * (1 - percent / 100) / SAMPLES)
+    # Five times the spread of the estimate: 0.018 from sampling and 0.01 from folding, at 0.8.
+    least = percent / 100 - 5 * math.sqrt(percent / 100 * (1 - percent / 100) / SAMPLES + 0.01 ** 2)
     sketched = stored(rows.select("id", "hash", "s.*"), "sketches")
     nodes = sketched.where("node is not null").groupBy("node").agg(
-        F.min("hash").alias("hash"), F.first("bands").alias("bands"), F.first("odd").alias("odd"))
-    members = nodes.select("node", "hash", "odd", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = stored(members.join(shared, "bucket"), "buckets")
-    singles = stored(members.groupBy("node").agg(F.first("hash").alias("hash"), F.first("odd").alias("odd")), "nodes")
+        F.min("hash").alias("hash"), F.first("bands").alias("bands"), F.first("odd").alias("odd"),
+        F.first("n_shingles").alias("size"))
+    members = nodes.select("node", "hash", "odd", "size", F.explode("bands").alias("bucket"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(sizes, "bucket"), "buckets")
+    # The text that a group's copies stem from shares most buckets with them, so it makes the best hub.
+    central = members.groupBy("node").agg(F.sum("n").alias("shared"))
+    hubs = members.select("bucket", "node").join(central, "node").groupBy("bucket").agg(
+        F.max_by("node", F.struct("shared", "node")).alias("hub"))
+    members = members.join(hubs, "bucket")
+    singles = stored(members.groupBy("node").agg(F.first("hash").alias("hash"), F.first("odd").alias("odd"), F.first("size").alias("size")), "nodes")
     texts = stored(documents.select(F.xxhash64(text).alias("hash"), F.col(text).alias("text")).join(
         singles.select("node", "hash"), "hash").groupBy("node").agg(F.first("text").alias("text")), "node-texts")
 
     def likely(pairs: DataFrame) -> DataFrame:
-        odd = lambda side: singles.select(F.col("node").alias(side), F.col("odd").alias(f"odd_{side}"))
+        odd = lambda side: singles.select(
+            F.col("node").alias(side), F.col("odd").alias(f"odd_{side}"), F.col("size").alias(f"size_{side}"))
         return pairs.distinct().join(odd("a"), "a").join(odd("b"), "b").where(
+            100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).where(
             estimated_similarity(F.col("odd_a"), F.col("odd_b")) >= least).select("a", "b")
 
     with_hubs = members.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
@@ -138,12 +179,9 @@ def find_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str
     parts = connected_components(links)
     placed = stored(members.select("bucket", "node").join(parts, "node", "left").select(
         "bucket", "node", F.coalesce("component", "node").alias("part")), "placed")
-    present = placed.select("bucket", "part").distinct()
-    open_buckets = present.groupBy("bucket").count().where("count > 1").select("bucket")
-    present = stored(present.join(open_buckets, "bucket"), "open-buckets").withColumnRenamed("part", "other")
-    facing = placed.join(present, "bucket").where("part < other").select("bucket", F.col("node").alias("a"), "other")
-    across = facing.join(placed.select("bucket", F.col("part").alias("other"), F.col("node").alias("b")),
-                         ["bucket", "other"]).select("a", "b")
+    mixed_buckets = placed.groupBy("bucket").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a < b")
+    still_open = placed.join(mixed_buckets.select("bucket"), "bucket").select("node", "part").distinct()
+    across = pairs_with_rare_shingles(still_open.join(texts, "node"), percent)
     more = stored(confirmed(likely(across), texts, percent), "near-links")
     parts = connected_components(links.unionByName(more))
 
