@@ -91,10 +91,10 @@ def text_measures(texts: pa.Array) -> pa.Array:
 
 #: Rates by which documents are judged, each with the least spread that its cut-off allows for.
 RATES = {
-    "word_length": ("m.word_chars / m.n_words", 0.3),
-    "symbols": ("m.n_symbols / m.n_words", 0.01),
-    "repeated_lines": ("m.n_dup_lines / m.n_words", 0.005),
-    "repeated_words": ("m.n_repeat_words / m.n_words", 0.03),
+    "word_length": ("try_divide(m.word_chars, m.n_words)", 0.3),
+    "symbols": ("try_divide(m.n_symbols, m.n_words)", 0.01),
+    "repeated_lines": ("try_divide(m.n_dup_lines, m.n_words)", 0.005),
+    "repeated_words": ("try_divide(m.n_repeat_words, m.n_words)", 0.03),
 }
 
 
