@@ -368,33 +368,40 @@ def script_parity_run(spark, tables_dir):
 
 # ---------------------------------------------------------------- streaming
 
-def _stream_dirs(spark, label):
-    run = new_run_dir(spark, label)
+# A first catch-up over a large table is cut into batches of so many files.
+FILES_PER_TRIGGER = 1000
+
+
+def _stream_dirs(spark, label, state_dir):
+    """Output and progress folders; a stream given the same ``state_dir`` again resumes there."""
+    run = state_dir or new_run_dir(spark, label)
     return f"{run}/output", f"{run}/checkpoint"
 
 
 def _sales_stream(spark, tables_dir):
-    return read_stream(spark, table_path(tables_dir, "order_lines"), ORDER_LINES_SCHEMA)
+    return read_stream(spark, table_path(tables_dir, "order_lines"), ORDER_LINES_SCHEMA,
+                       max_files_per_trigger=FILES_PER_TRIGGER)
 
 
-def streaming_daily_revenue(spark, tables_dir):
+def streaming_daily_revenue(spark, tables_dir, state_dir=None):
     return sales_streams.streaming_daily_revenue(_sales_stream(spark, tables_dir),
-                                                 *_stream_dirs(spark, "daily_revenue"))
+                                                 *_stream_dirs(spark, "daily_revenue", state_dir))
 
 
-def streaming_hourly_ingest(spark, tables_dir):
+def streaming_hourly_ingest(spark, tables_dir, state_dir=None):
     return sales_streams.streaming_hourly_ingest(_sales_stream(spark, tables_dir),
-                                                 *_stream_dirs(spark, "hourly_ingest"))
+                                                 *_stream_dirs(spark, "hourly_ingest", state_dir))
 
 
-def streaming_dashboard_summary(spark, tables_dir):
+def streaming_dashboard_summary(spark, tables_dir, state_dir=None):
     return sales_streams.streaming_dashboard_summary(_sales_stream(spark, tables_dir),
-                                                     *_stream_dirs(spark, "dashboard"))
+                                                     *_stream_dirs(spark, "dashboard", state_dir))
 
 
-def streaming_feed_ingest(spark, tables_dir):
-    stream = read_stream(spark, table_path(tables_dir, "order_feed"), feed_source.FEED_SCHEMA)
-    return feed_stream.streaming_feed_ingest(stream, *_stream_dirs(spark, "feed_ingest"))
+def streaming_feed_ingest(spark, tables_dir, state_dir=None):
+    stream = read_stream(spark, table_path(tables_dir, "order_feed"), feed_source.FEED_SCHEMA,
+                         max_files_per_trigger=FILES_PER_TRIGGER)
+    return feed_stream.streaming_feed_ingest(stream, *_stream_dirs(spark, "feed_ingest", state_dir))
 
 
 # ---------------------------------------------------------------- planning

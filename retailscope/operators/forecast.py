@@ -1,7 +1,8 @@
 """Monthly revenue forecast for planning the year-end peak.
 
 Level, trend and season: the forecast for a future month is the mean
-monthly revenue of the last twelve months, times the growth of those twelve
+monthly revenue of the last twelve months, or of all months since the first
+sale where there are fewer, times the growth of those twelve
 months over the twelve before, times the month's seasonal index. The index
 is the month's revenue relative to its calendar year's monthly mean,
 averaged over every year with data, so one unusual month does not set the
@@ -52,7 +53,8 @@ def sales_forecast(sales: DataFrame, horizon: int = 12) -> DataFrame:
     prior = (F.col("idx") <= F.col("last") - 12) & (F.col("idx") > F.col("last") - 24)
     level = months.agg(
         F.max("last").alias("last"),
-        (F.sum(F.when(recent, F.col("sales"))).cast("double") / 12.0).alias("level"),
+        (F.sum(F.when(recent, F.col("sales"))).cast("double")
+         / F.least(F.lit(12), F.max("last") - F.min("idx") + 1)).alias("level"),
         ratio(F.sum(F.when(recent, F.col("sales"))), F.sum(F.when(prior, F.col("sales"))))
         .alias("growth"),
         F.count_if(prior).alias("prior_months"))

@@ -52,8 +52,9 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path and _is_local(spark):
-        path = tempfile.mkdtemp(prefix="retailscope-", dir=os.environ.get("TMPDIR", "/tmp"))
-        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(
+            tempfile.mkdtemp(prefix="retailscope-", dir=os.environ.get("TMPDIR", "/tmp")))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that write need a shared folder")
@@ -68,11 +69,6 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}/{uuid.uuid4().hex}"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The configured number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def stable(df):
     """Materialise ``df`` in the shared folder and cut its lineage.
 

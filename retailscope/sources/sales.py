@@ -63,15 +63,16 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
                fmt: str = "parquet") -> DataFrame:
     """Read ``path`` with ``schema``, after checking the stored types.
 
-    Parquet carries its own types, so the files are listed once and their
-    footer schema is checked before the declared columns are projected;
-    columns outside ``schema`` never reach the scan. CSV has no stored
+    Parquet carries its own types. Spark merges the footers of all files in
+    parallel, which fails where two files disagree on a type; the merged types
+    are checked, and the files are then read with ``schema`` itself, so that
+    columns outside it never reach the scan. CSV has no stored
     types and is read with ``schema`` directly, failing on a malformed row.
     """
     if fmt == "parquet":
-        stored = spark.read.format(fmt).load(path)
-        check_schema(path, stored.schema, schema)
-        return stored.select(*[f.name for f in schema.fields])
+        stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+        check_schema(path, stored, schema)
+        return spark.read.schema(schema).parquet(path)
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true").option("mode", "FAILFAST")

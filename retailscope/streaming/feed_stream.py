@@ -1,31 +1,22 @@
 """Continuous ingestion of delivered order files.
 
-Replayed deliveries are removed by a stateful operator: for each file and
-block of line numbers it remembers which lines were already accepted and,
-among the lines of a micro-batch, keeps the earliest delivery. Blocks keep
-any one group small even for a very large file, and a group's memory is
-dropped once no delivery of it has arrived for ``replay_window`` of receive
-time, which bounds the state. Accepted lines are then parsed with the same
-column rules as the batch load and written, valid rows and quarantined
-lines apart, one folder per micro-batch.
+Each micro-batch keeps the earliest delivery of every line and leaves out the
+lines that earlier batches have already written, typed or quarantined, however
+long ago: what is written is itself the memory, so nothing is forgotten and no
+late file is turned away. A batch that runs again after a stop ignores its own
+earlier output and replaces it. Lines are parsed with the same column rules as
+the batch load.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from retailscope.sources import feed as feed_source
 from retailscope.streaming.sink import read_batches, run_available
 
-LINES_PER_GROUP = 10_000
-SEEN_SCHEMA = T.StructType([T.StructField("lines", T.ArrayType(T.IntegerType()))])
-
 TYPED_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.IntegerType()),
@@ -52,41 +43,19 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
-def _accept_first(replay_window_ms: int):
-    columns = feed_source.FEED_SCHEMA.fieldNames()
-
-    def accept(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        seen = set(state.get[0]) if state.exists else set()
-        batch = pd.concat(list(frames), ignore_index=True)
-        batch = batch.sort_values(["received_at", "feed_row_id"], kind="stable")
-        first = batch.drop_duplicates("line_no", keep="first")
-        fresh = first[~first["line_no"].isin(seen)]
-        seen.update(int(x) for x in fresh["line_no"])
-        state.update((sorted(seen),))
-        newest = pd.Timestamp(batch["received_at"].max())
-        state.setTimeoutTimestamp(int(newest.timestamp() * 1000) + replay_window_ms)
-        if len(fresh):
-            yield fresh[columns]
-
-    return accept
-
-
-def first_deliveries(feed: DataFrame, replay_window_hours: int = 168) -> DataFrame:
-    """Streaming feed lines, each (file, line) once, from its earliest delivery."""
-    window_ms = replay_window_hours * 3_600_000
-    return (feed.withWatermark("received_at", f"{replay_window_hours} hours")
-            .withColumn("block", F.floor(F.col("line_no") / LINES_PER_GROUP))
-            .groupBy("file_name", "block")
-            .applyInPandasWithState(_accept_first(window_ms), feed_source.FEED_SCHEMA,
-                                    SEEN_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout))
+def new_lines(batch: DataFrame, batch_id: int, output_dir: str) -> DataFrame:
+    """The batch's earliest deliveries of lines that no earlier batch has written."""
+    spark = batch.sparkSession
+    written = [read_batches(spark, f"{output_dir}/{name}", schema).where(F.col("batch_id") < batch_id)
+               .select("file_name", "line_no")
+               for name, schema in (("typed", TYPED_SCHEMA), ("quarantine", QUARANTINE_SCHEMA))]
+    return feed_source.earliest_deliveries(batch).join(
+        written[0].unionByName(written[1]), ["file_name", "line_no"], "left_anti")
 
 
 def _writer(output_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = feed_source.parse_lines(batch).persist()
+        parsed = feed_source.parse_lines(new_lines(batch, batch_id, output_dir)).persist()
         name = f"batch={batch_id:06d}"
         (parsed.where(F.col("reason").isNull()).select(*feed_source.TYPED_COLUMNS)
          .withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -99,12 +68,9 @@ def _writer(output_dir: str):
     return write
 
 
-def streaming_feed_ingest(feed: DataFrame, output_dir: str, checkpoint_dir: str,
-                          replay_window_hours: int = 168) -> DataFrame:
+def streaming_feed_ingest(feed: DataFrame, output_dir: str, checkpoint_dir: str) -> DataFrame:
     """Ingest what has arrived; return every typed row accepted so far."""
-    accepted = first_deliveries(feed, replay_window_hours)
-    run_available(accepted.writeStream.outputMode("append").foreachBatch(_writer(output_dir)),
-                  checkpoint_dir)
+    run_available(feed.writeStream.foreachBatch(_writer(output_dir)), checkpoint_dir)
     return ingested_rows(feed.sparkSession, output_dir)
 
 

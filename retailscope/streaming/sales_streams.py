@@ -76,30 +76,28 @@ def current_daily_revenue(spark: SparkSession, output_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- hourly load volume
 
-def hourly_ingest_stream(rows: DataFrame) -> DataFrame:
-    """Streaming rows and revenue per (load hour, order).
-
-    Keeping the order in the key lets distinct orders per hour be counted
-    exactly when the batches are merged; the watermark lets Spark drop the
-    state of hours that are complete.
-    """
-    return (rows.withWatermark("ingested_at", "1 hour")
-            .groupBy(F.window("ingested_at", "1 hour").alias("w"), "order_id")
-            .agg(F.count(F.lit(1)).alias("row_count"), F.sum("total_sales").alias("total_sales"))
+def _hourly_partial(batch: DataFrame) -> DataFrame:
+    """A micro-batch's own rows and revenue per load hour and order."""
+    return (batch.groupBy(F.window("ingested_at", "1 hour").alias("w"), "order_id")
+            .agg(F.count(F.lit(1)).alias("row_count"),
+                 F.sum("total_sales").cast("decimal(28,2)").alias("total_sales"))
             .select(F.col("w.start").alias("window_start"), "order_id", "row_count",
                     "total_sales"))
 
 
 def streaming_hourly_ingest(rows: DataFrame, output_dir: str, checkpoint_dir: str) -> DataFrame:
-    agg = hourly_ingest_stream(rows)
-    run_available(agg.writeStream.outputMode("update").foreachBatch(batch_writer(output_dir)),
+    """Write each batch's sums; they are added up on reading.
+
+    The stream keeps no state, so a row counts whenever it arrives.
+    """
+    run_available(rows.writeStream.foreachBatch(batch_writer(output_dir, _hourly_partial)),
                   checkpoint_dir)
     return current_hourly_ingest(rows.sparkSession, output_dir)
 
 
 def current_hourly_ingest(spark: SparkSession, output_dir: str) -> DataFrame:
-    rows = read_batches(spark, output_dir, HOURLY_SCHEMA)
-    per_order = latest_per_key(rows, ["window_start", "order_id"], ["row_count", "total_sales"])
+    per_order = (read_batches(spark, output_dir, HOURLY_SCHEMA).groupBy("window_start", "order_id")
+                 .agg(F.sum("row_count").alias("row_count"), F.sum("total_sales").alias("total_sales")))
     return (per_order.groupBy("window_start")
             .agg(F.sum("row_count").alias("row_count"),
                  F.sum("total_sales").cast("decimal(28,2)").alias("total_sales"),

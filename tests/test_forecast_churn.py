@@ -67,3 +67,9 @@ def test_churn_output_per_customer(spark):
     assert out.count() == sales.select("customer_name").distinct().count()
     probs = [r["churn_probability"] for r in out.collect()]
     assert all(0.0 <= p <= 1.0 and not math.isnan(p) for p in probs)
+
+
+def test_forecast_level_of_a_short_history(spark):
+    rows = [(dt.date(2025, month, 5), Decimal("1200.00")) for month in (1, 2, 3)]
+    sales = spark.createDataFrame(rows, "order_date date, total_sales decimal(18,2)")
+    assert forecast.sales_forecast(sales).first().forecast_sales == 1200.0

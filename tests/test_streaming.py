@@ -104,3 +104,25 @@ def test_feed_stream_drops_replays_across_batches(spark):
     stream = read_stream(spark, src, feed_source.FEED_SCHEMA, max_files_per_trigger=1)
     again = feed_stream.streaming_feed_ingest(stream, f"{work}/out", f"{work}/ck")
     assert rows(again) == rows(feed_source.ingest_order_feed(raw))
+
+
+def test_files_out_of_order_and_old_replays_give_the_batch_result(spark):
+    tables = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = jobs.order_lines(spark, tables)
+    os.makedirs(f"{work}/order_lines.parquet")
+    for part in (2, 0, 1):  # load times of each file lie anywhere before those of the last
+        lines.where(F.pmod(F.month("ingested_at"), F.lit(3)) == part).coalesce(1).write.mode("append").parquet(
+            f"{work}/order_lines.parquet")
+        hourly = jobs.streaming_hourly_ingest(spark, work, state_dir=f"{work}/hourly")
+    want = lines.groupBy(F.date_trunc("hour", "ingested_at").alias("window_start")).agg(
+        F.count(F.lit(1)), F.sum("total_sales").cast("decimal(28,2)"), F.count_distinct("order_id"))
+    assert rows(hourly) == rows(want)
+
+    feed = jobs.order_feed(spark, tables)
+    later = feed.withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 42 DAYS")).withColumn(
+        "feed_row_id", F.col("feed_row_id") + 10_000_000)
+    for delivery in (feed, later):
+        delivery.coalesce(1).write.mode("append").parquet(f"{work}/order_feed.parquet")
+        got = jobs.streaming_feed_ingest(spark, work, state_dir=f"{work}/feed")
+        assert rows(got) == rows(feed_source.ingest_order_feed(feed))
