@@ -315,12 +315,24 @@ def dashboard_summary(spark, tables_dir):
 
 # ---------------------------------------------------------------- order feed
 
-def ingest_order_feed(spark, tables_dir):
-    return feed_source.ingest_order_feed(order_feed(spark, tables_dir))
+def _written(rows, path):
+    """Write a table and return it as stored."""
+    rows.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def feed_quarantine(spark, tables_dir):
-    return feed_source.feed_quarantine(order_feed(spark, tables_dir))
+def ingest_order_feed(spark, tables_dir, output_dir=None):
+    """Write the feed's typed rows and its quarantined lines under ``output_dir`` (fresh by
+    default), and return the typed rows."""
+    path, feed = output_dir or new_run_dir(spark, "order_feed"), order_feed(spark, tables_dir)
+    _written(feed_source.feed_quarantine(feed), f"{path}/quarantine")
+    return _written(feed_source.ingest_order_feed(feed), f"{path}/typed")
+
+
+def feed_quarantine(spark, tables_dir, output_dir=None):
+    """Write the feed's invalid lines under ``output_dir`` (fresh by default) and return them."""
+    path = output_dir or new_run_dir(spark, "order_feed")
+    return _written(feed_source.feed_quarantine(order_feed(spark, tables_dir)), f"{path}/quarantine")
 
 
 def feed_replayed_files(spark, tables_dir):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailscope.plans import committed
+from retailscope.session import stable
 from retailscope.sources import feed as feed_source
 from retailscope.sources.sales import ORDER_LINES_SCHEMA, SALES_COLUMNS
 
@@ -41,47 +42,34 @@ def monthly_sales_upsert(order_lines: DataFrame, state_dir: str,
                          up_to: dt.datetime | None = None) -> DataFrame:
     """Bring the saved monthly revenue table up to date and return it.
 
-    Only rows loaded after the saved high-water mark are read (the filter
-    on ``ingested_at`` reaches the file scan). Their monthly sums are added
-    to the saved months they touch; other months are kept as saved. The new
-    table is written together with its new mark as one batch, so the mark
-    can never advance without the table. With nothing new, nothing is
-    written. ``up_to`` limits the run to rows loaded by then.
+    Rows loaded after the saved high-water mark tell which months have
+    changed. Those months are summed anew from the whole table, so a row that
+    landed late with an older load time counts as soon as its month is touched;
+    other months stay as saved. The new table is written together with its new
+    mark as one batch, so the mark can never advance without the table. With
+    nothing new, nothing is written. ``up_to`` limits the run to rows loaded by then.
     """
     spark = order_lines.sparkSession
     saved = read_monthly_state(spark, state_dir)
-    mark = None
-    if saved is not None:
-        mark = saved.agg(F.max("loaded_through")).first()[0]
-    new = order_lines
-    if mark is not None:
-        new = new.where(F.col("ingested_at") > F.lit(mark))
+    mark = saved.agg(F.max("loaded_through")).first()[0] if saved is not None else None
+    keys = ["sales_year", "sales_month"]
+    lines = order_lines.select(F.year("order_date").alias("sales_year"), F.month("order_date").alias("sales_month"),
+                               "total_sales", "ingested_at")
     if up_to is not None:
-        new = new.where(F.col("ingested_at") <= F.lit(up_to))
-    delta = (new.groupBy(F.year("order_date").alias("sales_year"),
-                         F.month("order_date").alias("sales_month"))
-             .agg(F.sum("total_sales").alias("delta"), F.max("ingested_at").alias("newest")))
-    delta = delta.cache()
-    newest = delta.agg(F.max("newest")).first()[0]
+        lines = lines.where(F.col("ingested_at") <= F.lit(up_to))
+    new = lines if mark is None else lines.where(F.col("ingested_at") > F.lit(mark))
+    touched = stable(new.groupBy(*keys).agg(F.max("ingested_at").alias("newest")))  # a row per month
+    newest = touched.agg(F.max("newest")).first()[0]
     if newest is None:
-        delta.unpersist()
         return current_monthly_sales(spark, state_dir)
-    keys = ["sales_year", "sales_month"]
-    if saved is None:
-        merged = delta.select(*keys, F.col("delta").cast("decimal(28,2)").alias("total_sales"))
-    else:
-        old = saved.select(*keys, "total_sales")
-        on = [old[k].eqNullSafe(delta[k]) for k in keys]
-        both_null = old["total_sales"].isNull() & delta["delta"].isNull()
-        zero = F.lit(0).cast("decimal(28,2)")
-        total = F.when(both_null, F.lit(None)).otherwise(
-            F.coalesce(old["total_sales"], zero) + F.coalesce(delta["delta"], zero))
-        merged = old.join(delta, on, "full_outer").select(
-            *[F.coalesce(old[k], delta[k]).alias(k) for k in keys],
-            total.cast("decimal(28,2)").alias("total_sales"))
+    month = F.broadcast(touched.select(*[F.col(k).alias(f"touched_{k}") for k in keys]))
+    same = [F.col(k).eqNullSafe(F.col(f"touched_{k}")) for k in keys]
+    merged = lines.join(month, same, "left_semi").groupBy(*keys).agg(
+        F.sum("total_sales").cast("decimal(28,2)").alias("total_sales"))
+    if saved is not None:
+        merged = merged.unionByName(saved.select(*keys, "total_sales").join(month, same, "left_anti"))
     out = merged.withColumn("loaded_through", F.lit(newest).cast("timestamp"))
     out.coalesce(1).write.mode("errorifexists").parquet(committed.next_batch(spark, state_dir))
-    delta.unpersist()
     return current_monthly_sales(spark, state_dir)
 
 

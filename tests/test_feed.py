@@ -1,10 +1,13 @@
 """Feed parsing rules, replay handling and quarantine, on made-up lines."""
 
 import datetime as dt
+import tempfile
 from decimal import Decimal
 
 import pytest
 
+from oracle import data_dir
+from retailscope import jobs
 from retailscope.sources import feed
 
 UTC = dt.timezone.utc
@@ -88,3 +91,13 @@ def test_replayed_files(lines):
     assert len(rows) == 1
     r = rows[0]
     assert (r["file_name"], r["deliveries"], r["lines"], r["replayed_rows"]) == ("a.csv", 2, 13, 2)
+
+
+def test_feed_load_writes_every_line_once(spark):
+    tables = data_dir("sf0.001")
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/feed"
+    typed = jobs.ingest_order_feed(spark, tables, output_dir=path)
+    keys = typed.select("file_name", "line_no").union(
+        spark.read.parquet(f"{path}/quarantine").select("file_name", "line_no"))
+    delivered = jobs.order_feed(spark, tables).select("file_name", "line_no").distinct()
+    assert sorted(keys.collect()) == sorted(delivered.collect())

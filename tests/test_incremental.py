@@ -71,3 +71,16 @@ def test_feed_append_is_idempotent_and_resumable(spark):
     other = fresh_dir()
     leave_unfinished_batch(spark, other, base.limit(5))
     assert rows(incremental.append_feed_to_sales(base, feed_rows, other)) == first
+
+
+def test_monthly_upsert_counts_rows_that_land_late(spark):
+    lines = jobs.order_lines(spark, data_dir("sf0.001"))
+    late = F.pmod(F.xxhash64("order_id", "ingested_at"), F.lit(5)) == 0
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/state"
+    newest = lines.agg(F.max("ingested_at")).first()[0]
+    incremental.monthly_sales_upsert(lines.where(~late & (F.col("ingested_at") < F.lit(newest))), state)
+    touch = lines.select("order_date").distinct().join(lines.limit(1).drop("order_date")).withColumn(
+        "ingested_at", F.lit(newest) + F.expr("INTERVAL 1 DAY")).select(*lines.columns)
+    table = lines.unionByName(touch)  # one made-up row per day, so that every month is touched
+    want = table.groupBy(F.year("order_date"), F.month("order_date")).agg(F.sum("total_sales").cast("decimal(28,2)"))
+    assert rows(incremental.monthly_sales_upsert(table, state)) == rows(want)
