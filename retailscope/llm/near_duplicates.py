@@ -6,7 +6,7 @@ the parity of hashed MinHash samples, rejects most false ones by a population
 count; the rest are confirmed on their full sets. Within a bucket all nodes are
 first compared with its most central one. Nodes of a bucket that are then still in
 different components are compared only where they share one of their rarest
-shingles, as similar sets must. So neither a large group of copies nor texts
+shingles, as similar sets must, and enough is left of both behind it. So neither a large group of copies nor texts
 around a common passage meet pair by pair.
 """
 
@@ -99,21 +99,37 @@ def shingles(texts: pa.Array) -> pa.Array:
 def pairs_with_rare_shingles(nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of nodes of different parts that may be similar enough; none is missed.
 
-    Sets that share a given part of their union have a shingle in common among
-    the rarest of each: all but that part of the set, and one more.
+    With all shingles in one order, the rarest first, sets that share a given
+    part of their union have their first common one near the front of both. No
+    shingle before it is common, so what is left from there on, in either set,
+    must hold the whole overlap that their sizes ask for.
     """
     sets = stored(nodes.select("node", "part", F.explode(shingles("text")).alias("shingle")), "open-shingles")
-    counts = sets.groupBy("shingle").count().where("count > 1")
+    # Shingles of a single part can't be common to a pair: they come before all others and are only counted.
+    counts = sets.groupBy("shingle").agg(
+        F.count("*").alias("count"), F.min("part").alias("least"), F.max("part").alias("most")).where(
+        "least < most").select("shingle", "count")
     sizes = sets.groupBy("node").agg(F.count("*").alias("size"))
     listed = sets.join(counts, "shingle").groupBy("node", "part").agg(
         F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("common")).join(sizes, "node")
     wanted = F.floor(F.col("size") * (100 - percent) / 100) + 1 - (F.col("size") - F.size("common"))
-    rare = stored(listed.where(wanted > 0).select("node", "part", F.explode(
-        F.slice("common", F.lit(1), wanted.cast("int"))).alias("c")).select("node", "part", "c.shingle"), "rare-shingles")
-    others = rare.select("shingle", F.col("part").alias("other")).distinct()
-    facing = rare.join(others, "shingle").where("part < other").select("shingle", F.col("node").alias("a"), "other")
-    return facing.join(rare.select("shingle", F.col("part").alias("other"), F.col("node").alias("b")),
-                       ["shingle", "other"]).select("a", "b")
+    rare = stored(listed.where(wanted > 0).select(
+        "node", "part", "size", F.size("common").alias("n"),
+        F.posexplode(F.slice("common", F.lit(1), wanted.cast("int"))).alias("at", "c")).select(
+        "node", "part", "size", "c.shingle", (F.col("n") - F.col("at")).alias("left")), "rare-shingles")
+
+    def enough(left: Column, size_a: str, size_b: str) -> Column:
+        return (100 + percent) * left >= percent * (F.col(size_a) + F.col(size_b))
+
+    others = rare.groupBy("shingle", F.col("part").alias("other")).agg(
+        F.max("left").alias("most_left"), F.min("size").alias("least_size"))
+    facing = rare.join(others, "shingle").where(F.col("part") < F.col("other")).where(
+        enough(F.least("left", "most_left"), "size", "least_size")).select(
+        "shingle", "other", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("left").alias("left_a"))
+    facing_to = rare.select("shingle", F.col("part").alias("other"), F.col("node").alias("b"),
+                            F.col("size").alias("size_b"), F.col("left").alias("left_b"))
+    return facing.join(facing_to, ["shingle", "other"]).where(
+        enough(F.least("left_a", "left_b"), "size_a", "size_b")).select("a", "b")
 
 
 def estimated_similarity(a: Column, b: Column) -> Column:
