@@ -168,10 +168,10 @@ def find_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str
     # Five times the spread of the estimate: 0.018 from sampling and 0.01 from folding, at 0.8.
     least = percent / 100 - 5 * math.sqrt(percent / 100 * (1 - percent / 100) / SAMPLES + 0.01 ** 2)
     sketched = stored(rows.select("id", "hash", "s.*"), "sketches")
-    nodes = sketched.where("node is not null").groupBy("node").agg(
+    nodes = stored(sketched.where("node is not null").groupBy("node").agg(
         F.min("hash").alias("hash"), F.first("bands").alias("bands"), F.first("odd").alias("odd"),
-        F.first("n_shingles").alias("size"))
-    members = nodes.select("node", "hash", "odd", "size", F.explode("bands").alias("bucket"))
+        F.first("n_shingles").alias("size")), "nodes")
+    members = nodes.select("node", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(sizes, "bucket"), "buckets")
     # The text that a group's copies stem from shares most buckets with them, so it makes the best hub.
@@ -179,7 +179,7 @@ def find_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str
     hubs = members.select("bucket", "node").join(central, "node").groupBy("bucket").agg(
         F.max_by("node", F.struct("shared", "node")).alias("hub"))
     members = members.join(hubs, "bucket")
-    singles = stored(members.groupBy("node").agg(F.first("hash").alias("hash"), F.first("odd").alias("odd"), F.first("size").alias("size")), "nodes")
+    singles = stored(nodes.select("node", "hash", "odd", "size").join(central, "node", "left_semi"), "nodes")
     texts = stored(documents.select(F.xxhash64(text).alias("hash"), F.col(text).alias("text")).join(
         singles.select("node", "hash"), "hash").groupBy("node").agg(F.first("text").alias("text")), "node-texts")
 
