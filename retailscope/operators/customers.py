@@ -173,13 +173,13 @@ def buyer_segment_summary(sales: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- lifetime value
 
-def customer_lifetime_value(sales: DataFrame, years: int = 3) -> DataFrame:
-    """Lifespan, orders, revenue, annualised figures and projected value.
+def projected_values(sales: DataFrame, years: int = 3) -> DataFrame:
+    """Lifespan, orders, revenue, annualised figures and projected value, in no order.
 
     An annual figure is the total divided by ``lifespan / 365``, or the
     total itself for a 0-day lifespan; so a 1-day lifespan projects 365
     times a year. Projected value is ``years`` times annual revenue, with
-    no discounting. Highest projected value first.
+    no discounting.
     """
     per_customer = sales.groupBy(CUSTOMER).agg(
         F.min("order_date").alias("first_purchase_date"),
@@ -201,8 +201,12 @@ def customer_lifetime_value(sales: DataFrame, years: int = 3) -> DataFrame:
                     F.when(F.col("total_orders") > 0,
                            F.col("total_revenue").cast("double")
                            / F.col("total_orders").cast("double")).alias("average_order_value"))
-            .withColumn(f"projected_{years}_year_clv", F.lit(float(years)) * F.col("annual_revenue"))
-            .orderBy(F.desc_nulls_last(f"projected_{years}_year_clv")))
+            .withColumn(f"projected_{years}_year_clv", F.lit(float(years)) * F.col("annual_revenue")))
+
+
+def customer_lifetime_value(sales: DataFrame, years: int = 3) -> DataFrame:
+    """The figures of ``projected_values``, highest projected value first."""
+    return projected_values(sales, years).orderBy(F.desc_nulls_last(f"projected_{years}_year_clv"))
 
 
 def mean_customer_lifespan(sales: DataFrame) -> DataFrame:
@@ -244,7 +248,7 @@ def clv_concentration(sales: DataFrame, fraction: float = 0.05,
     The top customers are found with the distributed exact rank. Values are
     summed as decimals so the share does not depend on summation order.
     """
-    clv = (customer_lifetime_value(sales).where(F.col("projected_3_year_clv").isNotNull())
+    clv = (projected_values(sales).where(F.col("projected_3_year_clv").isNotNull())
            .select(CUSTOMER, F.col("projected_3_year_clv").cast("decimal(38,6)").alias("value")))
     clv = stable(clv)
     by_value = {"position": ranking.Ordering((("value", True, False), (CUSTOMER, False, True)))}

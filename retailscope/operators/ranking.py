@@ -1,12 +1,11 @@
 """Global positions and equal-count tiles without a single-partition window.
 
 ``F.ntile`` and ``F.row_number`` over a window with no partitioning move
-every row to one task. Here the rows are instead cut into key ranges whose
-boundaries come from a small sample; each range is numbered by its own
-window task, and a per-range row count (one small row per range) turns the
-local number into the global position. The result equals a global
-``row_number`` over the same total order, so tiles derived from it equal
-``F.ntile``.
+every row to one task. Here Spark range-partitions the rows on the ordering
+and sorts each partition; a row's place in its partition plus the rows of all
+partitions before it, from a table of one row per partition, is its global
+position. The result equals a global ``row_number`` over the same total
+order, so tiles derived from it equal ``F.ntile``.
 
 Orderings are lists of ``(column, descending, nulls_first)``. The last
 column must make the order total (the group key), so positions are
@@ -22,10 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Rows per range; ranges are window tasks, so this bounds a task's sort.
+from retailscope.session import stable
+
+# Rows per range partition, which bounds a task's sort.
 DEFAULT_BUCKET_ROWS = 250_000
-# Sampled keys per range, for even range sizes.
-SAMPLES_PER_BUCKET = 40
+# monotonically_increasing_id holds the partition above this bit, the row's place below it.
+PLACE_BITS = 33
 # Sample size for approximate tiles: the rank error of a sampled boundary is
 # about 0.5 / sqrt(size) of the rows, 0.0022 at 50,000.
 APPROX_SAMPLE_ROWS = 50_000
@@ -74,22 +75,6 @@ def _key_at_most(components: list[Column], bound: tuple) -> Column:
     return expr
 
 
-def range_index(components: list[Column], boundaries: list[tuple]) -> Column:
-    """Index of the key range a row falls in, by binary search over literals.
-
-    Range ``i`` holds keys above ``boundaries[i-1]`` and at most
-    ``boundaries[i]``. The expression is a balanced ``CASE`` tree, so a row
-    takes ``log2(len(boundaries))`` comparisons.
-    """
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_key_at_most(components, boundaries[mid]), tree(lo, mid)) \
-                .otherwise(tree(mid + 1, hi))
-    return tree(0, len(boundaries))
-
-
 def _sample_keys(df: DataFrame, orderings: dict[str, Ordering], n: int,
                  rows: int, seed: int = 17) -> dict[str, list[tuple]]:
     """Sorted sampled key tuples per ordering (at most about ``rows`` rows)."""
@@ -115,48 +100,30 @@ def with_global_positions(df: DataFrame, orderings: dict[str, Ordering],
                           bucket_rows: int = DEFAULT_BUCKET_ROWS) -> tuple[DataFrame, int]:
     """Add, for each named ordering, the row's 1-based position in that order.
 
-    ``df`` is evaluated several times (a count, a sample, range counts and
-    the final plan), so pass a checkpointed or otherwise stable input.
-    Returns the frame and the row count.
+    ``df`` is evaluated more than once, so pass a checkpointed or otherwise
+    stable input. Returns the frame and the row count.
     """
     n = df.count()
     ranges = max(1, math.ceil(n / bucket_rows))
-    keys = _sample_keys(df, orderings, n, ranges * SAMPLES_PER_BUCKET) if ranges > 1 else {}
     out = df
-    range_cols = {}
-    for name, ordering in orderings.items():
-        comps = ordering.components(df)
-        sample = keys.get(name, [])
-        bounds = []
-        if sample:
-            picks = sorted({min(len(sample) - 1, (len(sample) * j) // ranges)
-                            for j in range(1, ranges)})
-            bounds = [sample[i] for i in picks]
-        range_cols[name] = range_index(comps, bounds) if bounds else F.lit(0)
-        out = out.withColumn(f"_range_{name}", range_cols[name])
-    if any(range_cols[name] is not None for name in orderings) and ranges > 1:
-        pairs = F.explode(F.array(*[
-            F.struct(F.lit(name).alias("o"), F.col(f"_range_{name}").alias("r"))
-            for name in orderings]))
-        counts = (out.select(pairs.alias("p")).groupBy("p.o", "p.r").count().collect())
-    else:
-        counts = []
-    per: dict[str, dict[int, int]] = {name: {} for name in orderings}
-    for row in counts:
-        per[row["o"]][row["r"]] = row["count"]
     for name, ordering in orderings.items():
-        sizes = per[name]
-        top = max(sizes) if sizes else 0
-        offsets, running = [], 0
-        for r in range(top + 1):
-            offsets.append(running)
-            running += sizes.get(r, 0)
-        rcol = F.col(f"_range_{name}")
-        offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), rcol + 1) \
-            if len(offsets) > 1 else F.lit(0).cast("long")
-        window = Window.partitionBy(rcol).orderBy(*ordering.sort_columns())
-        out = out.withColumn(name, offset + F.row_number().over(window))
-    return out.drop(*[f"_range_{name}" for name in orderings]), n
+        order = ordering.sort_columns()
+        place = F.monotonically_increasing_id()
+        out = out.repartitionByRange(ranges, *order).sortWithinPartitions(*order).withColumn("_place", place)
+        if ranges > 1:
+            # Range limits come from a sample; the checkpoint fixes them for both uses below.
+            out = stable(out)
+        out = out.withColumn("_range", F.shiftright("_place", PLACE_BITS))
+        in_range = F.col("_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)) + 1
+        if ranges > 1:
+            before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+            offsets = out.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows")).select(
+                "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+            out = out.join(offsets, "_range").withColumn(name, F.col("_before") + in_range).drop("_before")
+        else:
+            out = out.withColumn(name, in_range)
+        out = out.drop("_range", "_place")
+    return out, n
 
 
 def tile_of(position: Column, n: int, tiles: int) -> Column:

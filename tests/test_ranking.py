@@ -93,3 +93,27 @@ def test_approx_tiles_exact_when_sample_is_whole(spark):
     approx = {r["name"]: (r["by_metric"], r["by_amount"])
               for r in ranking.approx_tiles(df, ORDERINGS, 5).collect()}
     assert exact == approx
+
+
+def test_plan_does_not_grow_with_the_number_of_ranges(spark):
+    df = spark.createDataFrame(random_rows(4, 400), SCHEMA)
+
+    def plan_size(bucket_rows):
+        ranked, _ = ranking.with_global_positions(df, ORDERINGS, bucket_rows)
+        return len(ranked._jdf.queryExecution().optimizedPlan().toString())
+
+    assert plan_size(10) < 1.2 * plan_size(200)
+
+
+def test_sampled_tiles_stay_within_a_hundredth_of_the_rows(spark):
+    """Twice as many rows as the default sample holds, so boundaries are really sampled."""
+    n = 2 * ranking.APPROX_SAMPLE_ROWS
+    df = spark.range(1, n + 1).select(
+        F.format_string("c%07d", "id").alias("name"), F.col("id").alias("metric"))
+    by_metric = {"tile": ranking.Ordering((("metric", False, True), ("name", False, True)))}
+    tiles = ranking.approx_tiles(df, by_metric).groupBy("tile").agg(
+        F.min("metric").alias("first"), F.max("metric").alias("last")).orderBy("tile").collect()
+    assert [t["tile"] for t in tiles] == [1, 2, 3, 4, 5]
+    for t in tiles:
+        assert abs(t["last"] - t["tile"] * n / 5) <= 0.01 * n
+        assert abs(t["first"] - 1 - (t["tile"] - 1) * n / 5) <= 0.01 * n
