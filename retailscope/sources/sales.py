@@ -63,12 +63,17 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
                fmt: str = "parquet") -> DataFrame:
     """Read ``path`` with ``schema``, after checking the stored types.
 
+    With ``fmt="table"``, ``path`` is the name of a catalog table or view.
     Parquet carries its own types. Spark merges the footers of all files in
     parallel, which fails where two files disagree on a type; the merged types
     are checked, and the files are then read with ``schema`` itself, so that
     columns outside it never reach the scan. CSV has no stored
     types and is read with ``schema`` directly, failing on a malformed row.
     """
+    if fmt == "table":
+        table = spark.table(path)
+        check_schema(path, table.schema, schema)
+        return table.select(*schema.fieldNames())
     if fmt == "parquet":
         stored = spark.read.option("mergeSchema", "true").parquet(path).schema
         check_schema(path, stored, schema)

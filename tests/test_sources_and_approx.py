@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from oracle import data_dir
 from retailscope import jobs
 from retailscope.operators import products, quality, trends
-from retailscope.sources.sales import SALES_SCHEMA, SchemaMismatchError, sales_scan
+from retailscope.sources.sales import (
+    ORDER_LINES_SCHEMA, SALES_COLUMNS, SALES_SCHEMA, SchemaMismatchError, sales_scan)
 
 
 def test_scan_keeps_values_and_rows(spark):
@@ -77,3 +78,12 @@ def test_approx_monthly_customers_within_five_percent(spark):
     assert set(approx) == set(exact)
     close = sum(1 for m in exact if abs(approx[m] - exact[m]) <= 0.05 * exact[m])
     assert close >= 0.95 * len(exact)
+
+
+def test_sales_from_a_catalog_name(spark):
+    row = spark.createDataFrame([], ORDER_LINES_SCHEMA)
+    row.createOrReplaceTempView("sales_by_name")
+    assert sales_scan(spark, "sales_by_name", fmt="table").columns == SALES_COLUMNS
+    row.withColumn("price", F.col("price").cast("int")).createOrReplaceTempView("sales_by_name")
+    with pytest.raises(SchemaMismatchError, match="price"):
+        sales_scan(spark, "sales_by_name", fmt="table")
