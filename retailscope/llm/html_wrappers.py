@@ -1,10 +1,12 @@
 """Main text of web pages through wrappers inferred per host.
 
-A page is a stream of text slots, each named by the elements around it. The
-streams of a host's pages are aligned one after another: slots that repeat fold
-into repeated groups, and slots that some pages lack become optional. The
-result is a union-free regular expression, the host's wrapper. The slots of its
-main region, weighed over all pages of the host, are the article.
+A page is a stream of text slots, each named by the elements around it. A slot
+whose text is the same on nearly all pages of a host is named by that text too.
+The streams of a host's pages are aligned one after another: slots that repeat
+fold into repeated groups, and slots that some pages lack become optional. The
+result is a union-free regular expression, the host's wrapper. Its slots with a
+fixed text are the template; the others, inside the region that holds most of
+their text, are the article.
 """
 
 from __future__ import annotations
@@ -13,10 +15,11 @@ import html
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType, LongType, StringType, StructField, StructType)
@@ -39,6 +42,11 @@ OUTSIDE_NAMES = re.compile(
     r"|modal|login|search)(?:$|[\s_-])", re.IGNORECASE)
 
 
+#: A text belongs to the template if this share of a host's pages has it, and at least so many pages.
+TEMPLATE_SHARE = 0.9
+TEMPLATE_PAGES = 3
+
+
 def text_slots(page: str) -> Iterator[tuple[str, str]]:
     """The page's blocks of text in order, each with its slot: the path of its elements.
 
@@ -133,24 +141,45 @@ def align_all(streams: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"host": [streams["host"].iloc[0]], "stream": [wrapper]})
 
 
-SLOTS = StructType([
-    StructField("stream", ArrayType(StringType())),
-    StructField("sizes", ArrayType(StructType([StructField("slot", StringType()), StructField("size", LongType())])))])
+def text_key(slot: str, text: str) -> int:
+    """A 64-bit hash of a text and its slot."""
+    return int.from_bytes(blake2b(f"{slot}\n{text}".encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
 
+BLOCKS = StructType([
+    StructField("slots", ArrayType(StringType())), StructField("keys", ArrayType(LongType())),
+    StructField("sizes", ArrayType(LongType()))])
 
-@F.arrow_udf(SLOTS)
-def page_slots(pages: pa.Array) -> pa.Array:
-    """The folded slot stream of each page, and the characters in each of its slots."""
-    rows = []
+
+@F.arrow_udf(BLOCKS)
+def page_blocks(pages: pa.Array) -> pa.Array:
+    """Slot, key and characters of each block of text outside menus and the like."""
+    slots, keys, sizes = [], [], []
     for page in pages.to_pylist():
-        sizes: dict[str, int] = {}
-        stream = []
-        for slot, text in text_slots(page or ""):
-            stream.append(slot)
-            sizes[slot] = sizes.get(slot, 0) + len(text)
-        rows.append({"stream": folded(stream), "sizes": [{"slot": s, "size": n} for s, n in sizes.items()]})
-    return pa.array(rows, pa.struct([
-        ("stream", pa.list_(pa.string())), ("sizes", pa.list_(pa.struct([("slot", pa.string()), ("size", pa.int64())])))]))
+        blocks = [(slot, text) for slot, text in text_slots(page or "") if not slot.startswith("-")]
+        slots.append([slot for slot, _ in blocks])
+        keys.append([text_key(slot, text) for slot, text in blocks])
+        sizes.append([len(text) for _, text in blocks])
+    return pa.StructArray.from_arrays(
+        [pa.array(slots, pa.list_(pa.string())), pa.array(keys, pa.list_(pa.int64())), pa.array(sizes, pa.list_(pa.int64()))],
+        ["slots", "keys", "sizes"])
+
+
+@F.arrow_udf(ArrayType(StringType()))
+def page_stream(slots: pa.Array, keys: pa.Array, shared: pa.Array) -> pa.Array:
+    """The folded slot stream of each page; texts that the host's pages share are part of their slot's name."""
+    return pa.array([
+        folded([f"{slot}={key}" if key in common else slot for slot, key in zip(of_page, of_texts)])
+        for of_page, of_texts, common in zip(slots.to_pylist(), keys.to_pylist(), map(set, shared.to_pylist()))],
+        pa.list_(pa.string()))
+
+
+@F.arrow_udf(ArrayType(LongType()))
+def template_of(wrappers: pa.Array) -> pa.Array:
+    """Keys of the fixed texts in each wrapper."""
+    return pa.array([
+        sorted({int(key) for item in wrapper for key in re.findall(r"=(-?\d+)", item)}) for wrapper in wrappers.to_pylist()],
+        pa.list_(pa.int64()))
 
 
 def main_region(slots: list[str], sizes: list[int]) -> str:
@@ -177,32 +206,56 @@ def region_of(slots: pa.Array, sizes: pa.Array) -> pa.Array:
 
 
 @F.arrow_udf(StringType())
-def text_in_region(pages: pa.Array, regions: pa.Array) -> pa.Array:
-    """Blocks inside the host's region; a page that lacks the region gives all blocks outside menus and the like."""
+def variable_text(pages: pa.Array, regions: pa.Array, templates: pa.Array) -> pa.Array:
+    """Blocks inside the host's region that are no template; a page that lacks the region gives all of them."""
     texts = []
-    for page, region in zip(pages.to_pylist(), regions.to_pylist()):
+    for page, region, template in zip(pages.to_pylist(), regions.to_pylist(), templates.to_pylist()):
         blocks = [(slot, text) for slot, text in text_slots(page or "") if not slot.startswith("-")]
-        inside = [text for slot, text in blocks if f"{slot}/".startswith(f"{region}/")] if region else []
-        texts.append("\n".join(inside or [text for _, text in blocks]))
+        within = lambda region, slot: not region or f"{slot}/".startswith(f"{region}/")
+        lacks = not any(within(region, slot) for slot, _ in blocks)
+        if template:
+            fixed = set(template)
+            blocks = [(slot, text) for slot, text in blocks if text_key(slot, text) not in fixed]
+        if lacks:
+            region = ""
+        texts.append("\n".join(text for slot, text in blocks if within(region, slot)))
     return pa.array(texts, pa.string())
 
 
-def infer_wrappers(pages: DataFrame, url: str = "url", source: str = "html") -> DataFrame:
-    """A row per host: its wrapper, as a list of slots and groups, and the path of its main region.
+def host_of(url: str) -> Column:
+    return F.coalesce(F.regexp_extract(F.col(url), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
 
-    Equal streams of a host are counted once before they meet, and distinct
-    ones are aligned in up to 64 groups first, so no host is one task's work.
-    """
-    host = F.coalesce(F.regexp_extract(F.col(url), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
-    slotted = stored(pages.select(host.alias("host"), page_slots(F.col(source)).alias("s")).select(
-        "host", "s.*"), "page-slots")
-    streams = slotted.select("host", "stream").distinct().withColumn("part", F.xxhash64("stream") % 64)
+
+def shared_texts(blocks: DataFrame) -> DataFrame:
+    """Keys of the texts that nearly all pages of a host have; pages with equal texts count once."""
+    pages = blocks.select("host", F.array_distinct("keys").alias("keys")).where(F.size("keys") > 0).distinct()
+    hosts = pages.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= TEMPLATE_PAGES)
+    texts = pages.select("host", F.explode("keys").alias("key")).groupBy("host", "key").agg(
+        F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
+    return texts.join(hosts, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("pages")).groupBy("host").agg(
+        F.sort_array(F.collect_list("key")).alias("shared"))  # no more than a page has, by their share
+
+
+def align_streams(streams: DataFrame) -> DataFrame:
+    """One wrapper per host from its distinct streams, aligned in up to 64 groups first."""
     schema = "host string, stream array<string>"
-    wrappers = streams.groupBy("host", "part").applyInPandas(align_all, schema).groupBy("host").applyInPandas(
-        align_all, schema).withColumnRenamed("stream", "wrapper")
-    sizes = slotted.select("host", F.explode("sizes").alias("x")).groupBy("host", "x.slot").agg(F.sum("x.size").alias("size"))
+    return streams.withColumn("part", F.xxhash64("stream") % 64).groupBy("host", "part").applyInPandas(
+        align_all, schema).groupBy("host").applyInPandas(align_all, schema).withColumnRenamed("stream", "wrapper")
+
+
+def infer_wrappers(pages: DataFrame, url: str = "url", source: str = "html") -> DataFrame:
+    """A row per host: its wrapper, as a list of slots and groups, its template's texts and its main region."""
+    blocks = stored(pages.select(host_of(url).alias("host"), page_blocks(F.col(source)).alias("b")).select(
+        "host", "b.*"), "page-blocks")
+    shared = stored(shared_texts(blocks), "shared-texts")
+    named = blocks.join(shared, "host", "left").withColumn("shared", F.coalesce("shared", F.array().cast("array<long>")))
+    streams = stored(named.select("host", page_stream("slots", "keys", "shared").alias("stream")).distinct(), "page-streams")
+    variable = named.select("host", "shared", F.explode(F.arrays_zip("slots", "keys", "sizes")).alias("x")).where(
+        ~F.array_contains("shared", F.col("x.keys")))
+    sizes = variable.groupBy("host", F.col("x.slots").alias("slot")).agg(F.sum("x.sizes").alias("size"))
     regions = sizes.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("slot", "size"))).alias("x")).select(
         "host", region_of("x.slot", "x.size").alias("region"))
+    wrappers = align_streams(streams).withColumn("template", template_of("wrapper"))
     return stored(wrappers.join(regions, "host", "left"), "wrappers")
 
 
@@ -212,7 +265,6 @@ def extract_main_text(pages: DataFrame, url: str = "url", source: str = "html")
     Character references are decoded, white space within a block becomes one
     space, and blocks are joined by line feeds. Pages without a url share a host.
     """
-    host = F.coalesce(F.regexp_extract(F.col(url), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
-    regions = infer_wrappers(pages, url, source).select("host", "region")
-    rows = pages.select(F.struct("*").alias("page"), F.col(source).alias("source"), host.alias("host"))
-    return rows.join(regions, "host", "left").select("page", text_in_region("source", "region").alias("text"))
+    wrappers = infer_wrappers(pages, url, source).select("host", "region", "template")
+    rows = pages.select(F.struct("*").alias("page"), F.col(source).alias("source"), host_of(url).alias("host"))
+    return rows.join(wrappers, "host", "left").select("page", variable_text("source", "region", "template").alias("text"))

@@ -19,3 +19,16 @@ def test_wrappers_mark_repeated_and_optional_slots():
     first = html_wrappers.folded(["h1", "p", "p", "p"])
     assert first == ["h1", "(p)+"]
     assert html_wrappers.aligned(first, ["h1", "p", "table"]) == ["h1", "(p)+", "(table)?"]
+
+
+def texts_of(spark, pages):
+    rows = [(i, f"https://a.example/{i}", page) for i, page in enumerate(pages)]
+    found = html_wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("page.page_id").collect()]
+
+
+def test_text_on_every_page_of_a_host_is_template(spark):
+    # Pages made up for this test; no class tells the notice and the menu from the article.
+    page = ('<body><main><div class="x1f"><p>Home</p><p>Offers</p></div><p>We use a notice.</p>'
+            "<p>Story {0} begins.</p><p>Story {0} ends.</p><p>Call us.</p></main></body>")
+    assert texts_of(spark, [page.format(i) for i in range(5)]) == [f"Story {i} begins.\nStory {i} ends." for i in range(5)]
