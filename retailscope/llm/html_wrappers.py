@@ -15,6 +15,7 @@ import html
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 from hashlib import blake2b
 
 import pandas as pd
@@ -30,14 +31,16 @@ from retailscope.llm.storage import stored
 MARKUP = re.compile(
     r"<(script|style|noscript|template|svg|iframe|textarea|head)\b.*?</\1\s*>|<!--.*?(?:-->|\Z)|<[!?][^>]*>"
     r"""|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL | re.IGNORECASE)
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([^"'>]*)""", re.IGNORECASE)
+NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "br", "cite", "code", "del", "em", "font", "i", "img", "ins", "kbd", "mark", "q", "s",
           "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "label", "td", "th"}
 OUTSIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
+ARTICLE = {"article", "main"}
+#: Names of menus, adverts and the like; "has-sidebar" or "no-comments" describe a layout instead.
 OUTSIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|menu|nav\w*|foot\w*|masthead|cookies?|consent"
+    r"(?:^|[\s_-])(?<!no[_-])(?<!has[_-])(?<!with[_-])(?<!without[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|menu|nav\w*|foot\w*|masthead|cookies?|consent"
     r"|notice|alert|comments?|disqus|share|social|related|recommended|subscribe|newsletter|breadcrumbs?|widget|popup"
     r"|modal|login|search)(?:$|[\s_-])", re.IGNORECASE)
 
@@ -47,12 +50,22 @@ TEMPLATE_SHARE = 0.9
 TEMPLATE_PAGES = 3
 
 
+@lru_cache(maxsize=10_000)
+def described(attributes: str) -> tuple[str, bool]:
+    """An element's class or id, as it is in slots, and whether it is named like a menu, advert or the like."""
+    names = [a or b or c for _, a, b, c in NAMED.findall(attributes)]
+    label = "".join("." + re.sub(r"[^\w-]+", "_", name) for name in names[:1])
+    return label, any(OUTSIDE_NAMES.search(name) for name in names)
+
+
 def text_slots(page: str) -> Iterator[tuple[str, str]]:
     """The page's blocks of text in order, each with its slot: the path of its elements.
 
     A path that starts with "-" lies in a menu, footer, form, advert or the like.
+    Elements that only their name puts there end in "!", and an article inside
+    them counts as one, unless it is part of another article.
     """
-    stack: list[tuple[str, str, bool]] = []
+    stack: list[tuple[str, str, bool, bool]] = []  # tag, path, outside by an element, outside by a name
     parts: list[str] = []
     path, at = "", 0
 
@@ -78,17 +91,24 @@ def text_slots(page: str) -> Iterator[tuple[str, str]]:
         if tag in VOID:
             continue
         if closing:
-            if any(tag == name for name, _, _ in stack):
+            if any(tag == element[0] for element in stack):
                 while stack.pop()[0] != tag:
                     pass
         else:
             if stack and stack[-1][0] == "p":
                 stack.pop()
-            inside = any(name in ("article", "main") for name, _, _ in stack)
-            names = NAMED.findall(attributes) if attributes else []
-            outside = tag in OUTSIDE or (tag == "header" and not inside) or any(map(OUTSIDE_NAMES.search, names))
-            stack.append((tag, ".".join([tag, *names[:1]]), outside and tag not in ("html", "body", "article", "main")))
-        path = "-" * any(out for _, _, out in stack) + "/".join(label for _, label, _ in stack)
+            _, above, by_element, by_name = stack[-1] if stack else ("", "", False, False)
+            around = {element[0] for element in stack} if tag in ARTICLE or tag == "header" else set()
+            if tag in ARTICLE or tag in ("html", "body"):
+                label = tag
+                by_name = by_name and (tag not in ARTICLE or "article" in around)
+            else:
+                classes, named = described(attributes) if attributes else ("", False)
+                label = tag + classes + "!" * named
+                by_element = by_element or tag in OUTSIDE or (tag == "header" and not around & ARTICLE)
+                by_name = by_name or named
+            stack.append((tag, f"{above}/{label}" if above else label, by_element, by_name))
+        path = "-" * (stack[-1][2] or stack[-1][3]) + stack[-1][1] if stack else ""
     parts.append(page[at:])
     yield from block()
 
@@ -183,7 +203,11 @@ def template_of(wrappers: pa.Array) -> pa.Array:
 
 
 def main_region(slots: list[str], sizes: list[int]) -> str:
-    """Path of the element that holds the article: a marked one, or the deepest with most of the text."""
+    """Path of the element that holds the article: a marked one, or the deepest with most of the text.
+
+    Marked ones count a quarter for each element around them that is named like
+    a menu or the like: reader comments may be marked as articles too.
+    """
     inner = {slot: size for slot, size in zip(slots, sizes) if not slot.startswith("-")}
     regions: dict[str, int] = {}
     for slot, size in inner.items():
@@ -192,7 +216,7 @@ def main_region(slots: list[str], sizes: list[int]) -> str:
             region = "/".join(labels[:depth])
             regions[region] = regions.get(region, 0) + size
     for tag in ("article", "main"):
-        marked = {r: n for r, n in regions.items() if r.rpartition("/")[2].split(".")[0] == tag}
+        marked = {r: n / 4 ** r.count("!") for r, n in regions.items() if r.rpartition("/")[2].split(".")[0] == tag}
         if marked:
             return max(marked, key=lambda r: (marked[r], r))
     most = [r for r, n in regions.items() if n >= 0.7 * sum(inner.values())]

@@ -32,3 +32,11 @@ def test_text_on_every_page_of_a_host_is_template(spark):
     page = ('<body><main><div class="x1f"><p>Home</p><p>Offers</p></div><p>We use a notice.</p>'
             "<p>Story {0} begins.</p><p>Story {0} ends.</p><p>Call us.</p></main></body>")
     assert texts_of(spark, [page.format(i) for i in range(5)]) == [f"Story {i} begins.\nStory {i} ends." for i in range(5)]
+
+
+def test_article_survives_layout_names_around_it(spark):
+    # Pages made up for this test.
+    for name in ("has-sidebar", "content-with-sidebar", "no-sidebar", "sidebar-left"):
+        page = (f'<body><div class="{name}"><article><p>Long story {{}}.</p></article>'
+                '<div class="sidebar"><p>Links</p></div></div></body>')
+        assert texts_of(spark, [page.format(1), page.format(2)]) == ["Long story 1.", "Long story 2."]
