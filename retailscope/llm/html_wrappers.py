@@ -12,6 +12,7 @@ their text, are the article.
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
@@ -49,13 +50,20 @@ OUTSIDE_NAMES = re.compile(
 TEMPLATE_SHARE = 0.9
 TEMPLATE_PAGES = 3
 
+#: Streams that are aligned in one group.
+GROUP = 64
+
 
 @lru_cache(maxsize=10_000)
 def described(attributes: str) -> tuple[str, bool]:
-    """An element's class or id, as it is in slots, and whether it is named like a menu, advert or the like."""
-    names = [a or b or c for _, a, b, c in NAMED.findall(attributes)]
-    label = "".join("." + re.sub(r"[^\w-]+", "_", name) for name in names[:1])
-    return label, any(OUTSIDE_NAMES.search(name) for name in names)
+    """An element's classes, as they are in slots, and whether it is named like a menu, advert or the like.
+
+    Ids are left out and digits are equal, as both may differ from page to page.
+    """
+    names = [(key.lower(), a or b or c) for key, a, b, c in NAMED.findall(attributes)]
+    classes = " ".join(name for key, name in names if key == "class").split()
+    label = "".join("." + re.sub(r"[^\w-]+", "_", re.sub(r"\d+", "0", name)) for name in classes)
+    return label, any(OUTSIDE_NAMES.search(name) for _, name in names)
 
 
 def text_slots(page: str) -> Iterator[tuple[str, str]]:
@@ -231,7 +239,7 @@ def region_of(slots: pa.Array, sizes: pa.Array) -> pa.Array:
 
 @F.arrow_udf(StringType())
 def variable_text(pages: pa.Array, regions: pa.Array, templates: pa.Array) -> pa.Array:
-    """Blocks inside the host's region that are no template; a page that lacks the region gives all of them."""
+    """Blocks inside the host's region that are no template; a page that lacks the region has one of its own."""
     texts = []
     for page, region, template in zip(pages.to_pylist(), regions.to_pylist(), templates.to_pylist()):
         blocks = [(slot, text) for slot, text in text_slots(page or "") if not slot.startswith("-")]
@@ -241,7 +249,7 @@ def variable_text(pages: pa.Array, regions: pa.Array, templates: pa.Array) -> pa
             fixed = set(template)
             blocks = [(slot, text) for slot, text in blocks if text_key(slot, text) not in fixed]
         if lacks:
-            region = ""
+            region = main_region([slot for slot, _ in blocks], [len(text) for _, text in blocks])
         texts.append("\n".join(text for slot, text in blocks if within(region, slot)))
     return pa.array(texts, pa.string())
 
@@ -261,10 +269,16 @@ def shared_texts(blocks: DataFrame) -> DataFrame:
 
 
 def align_streams(streams: DataFrame) -> DataFrame:
-    """One wrapper per host from its distinct streams, aligned in up to 64 groups first."""
-    schema = "host string, stream array<string>"
-    return streams.withColumn("part", F.xxhash64("stream") % 64).groupBy("host", "part").applyInPandas(
-        align_all, schema).groupBy("host").applyInPandas(align_all, schema).withColumnRenamed("stream", "wrapper")
+    """One wrapper per host from its distinct streams, aligned in groups of about GROUP, and these again."""
+    most = streams.groupBy("host").count().agg(F.max("count")).first()[0] or 0
+    while True:
+        groups = math.ceil(most / GROUP)
+        part = F.pmod(F.xxhash64("stream"), F.lit(max(groups, 1)))
+        streams = streams.withColumn("part", part).groupBy("host", "part").applyInPandas(
+            align_all, "host string, stream array<string>")
+        if groups <= 1:
+            return streams.withColumnRenamed("stream", "wrapper")
+        most = groups
 
 
 def infer_wrappers(pages: DataFrame, url: str = "url", source: str = "html") -> DataFrame:

@@ -40,3 +40,18 @@ def test_article_survives_layout_names_around_it(spark):
         page = (f'<body><div class="{name}"><article><p>Long story {{}}.</p></article>'
                 '<div class="sidebar"><p>Links</p></div></div></body>')
         assert texts_of(spark, [page.format(1), page.format(2)]) == ["Long story 1.", "Long story 2."]
+
+
+def test_pages_with_ids_of_their_own_share_slots(spark):
+    # Pages made up for this test.
+    page = '<body><p>Around {0}</p><article id="post-{0}" class="post-{0}"><p>Story {0}</p></article><p>Below {0}</p></body>'
+    assert texts_of(spark, [page.format(i) for i in range(4)]) == [f"Story {i}" for i in range(4)]
+    slots = {tuple(slot for slot, _ in html_wrappers.text_slots(page.format(i).replace("article", "div"))) for i in range(4)}
+    assert len(slots) == 1
+
+
+def test_many_streams_are_aligned_in_levels(spark):
+    rows = [("a", [f"s{i}", "p"]) for i in range(300)] + [("b", ["p"])]
+    found = html_wrappers.align_streams(spark.createDataFrame(rows, "host string, stream array<string>")).collect()
+    wrappers = {r.host: r.wrapper for r in found}
+    assert len(found) == 2 and wrappers["b"] == ["p"] and {f"(s{i})?" for i in range(300)} <= set(wrappers["a"])
