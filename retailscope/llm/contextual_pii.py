@@ -1,10 +1,11 @@
 """Personal data in texts: fixed patterns, and contexts bootstrapped from what they find.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their form.
-They seed a second search: the words around them, together with the shape of
-the number, are lexical patterns; patterns and the identifiers in them form a
-graph on which confidence is passed back and forth; identifiers of unseen form
-that only trusted patterns surround are reported too. Built-in functions only.
+They seed a second search: the words around them, alone and together with the
+shape of the number, are lexical patterns; patterns and the identifiers in them
+form a graph on which confidence is passed back and forth; identifiers of unseen
+form in trusted patterns are reported too, and seed further patterns. Built-in
+functions only.
 """
 
 from __future__ import annotations
@@ -77,33 +78,44 @@ def find_matches(rows: DataFrame, patterns: dict[str, str]) -> DataFrame:
 
 
 def contexts(candidates: DataFrame) -> DataFrame:
-    """The lexical patterns of each candidate: its shape with the word before it, and with the word after."""
-    shape = F.regexp_replace(F.regexp_replace("match", "[A-Za-z]", "a"), "[0-9]", "9")
-    word = lambda text, at: F.lower(F.element_at(F.split(text, r"\s+"), at))
-    return candidates.withColumn("pattern", F.explode(F.array(
-        F.concat_ws("\t", F.lit("before"), word(F.rtrim("before"), -1), shape),
-        F.concat_ws("\t", F.lit("after"), word(F.ltrim("after"), 1), shape))))
-
-
-def score_candidates(edges: DataFrame, rounds: int, min_seeds: int) -> DataFrame:
-    """Pass confidence between patterns and instances; returns the score of each unlabelled instance.
+    """The lexical patterns of each candidate: the word before it and the word after, with and without its shape.
 
-    A pattern's confidence is the mean score of its distinct instances, with
-    one more of score 0 so that rare patterns stay in doubt; patterns with
-    fewer than min_seeds distinct seeds have none. An instance scores as the
-    best of its patterns, and seeds always score 1.
+    Signs between a word and the candidate, such as a colon or plus, don't count.
+    """
+    shape = F.regexp_replace(F.regexp_replace("match", "[A-Za-z]", "a"), "[0-9]", "9")
+    signs = r"[^\p{L}\p{N}]+"
+    bare = lambda text: F.lower(F.regexp_replace(text, f"^{signs}|{signs}$", ""))
+    words = {"before": bare(F.element_at(F.split(bare(F.col("before")), r"\s+"), -1)),
+             "after": bare(F.element_at(F.split(bare(F.col("after")), r"\s+"), 1))}
+    return candidates.withColumn("pattern", F.explode(F.array_compact(F.array(*(
+        F.when(word != "", F.concat_ws("\t", F.lit(side), word, *form))
+        for side, word in words.items() for form in ([], [shape]))))))
+
+
+def score_candidates(edges: DataFrame, rounds: int, min_seeds: int, min_score: float) -> DataFrame:
+    """Pass confidence between patterns and instances; returns the score and best kind of each instance.
+
+    A pattern's confidence in a kind is the mean score of its distinct
+    instances for that kind, with one more of score 0 so that rare patterns
+    stay in doubt; patterns with fewer than min_seeds distinct seeds of the
+    kind have none. An instance scores as the best of its patterns. From
+    min_score on it is a seed of the next round; the first seeds always score 1.
     """
-    scores = edges.groupBy("match").agg(F.max("seed").cast("double").alias("score"), F.max("kind").alias("label"))
-    seeds = scores.where("score = 1").select("match", F.col("label").alias("kind"))
+    seeds = edges.where("kind is not null").select("match", "kind", F.lit(1.0).alias("score")).distinct()
     pairs = edges.select("pattern", "match").distinct()
+    totals = pairs.groupBy("pattern").agg(F.count("*").alias("instances"))
+    scores = seeds
+    is_seed = F.col("score") >= min_score
     for _ in range(rounds):
-        patterns = pairs.join(scores, "match").join(seeds, "match", "left").groupBy("pattern").agg(
-            (F.sum("score") / (F.count("*") + 1)).alias("confidence"), F.count("kind").alias("seeds"),
-            F.max("label").alias("label")).where(F.col("seeds") >= min_seeds)
-        scores = stored(pairs.join(patterns, "pattern", "left").join(seeds, "match", "left").groupBy("match").agg(
-            F.coalesce(F.max(F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.col("confidence"))), F.lit(0.0)).alias("score"),
-            F.max(F.coalesce("kind", "label")).alias("label")), "identifier-scores")
-    return scores.join(seeds, "match", "left_anti")
+        patterns = pairs.join(scores, "match").groupBy("pattern", "kind").agg(
+            F.sum(F.when(is_seed, 1.0).otherwise(F.col("score"))).alias("total"), F.count_if(is_seed).alias("seeds"),
+        ).where(F.col("seeds") >= min_seeds).join(totals, "pattern").select(
+            "pattern", "kind", (F.col("total") / (F.col("instances") + 1)).alias("confidence"))
+        found = pairs.join(seeds, "match", "left_anti").join(patterns, "pattern").groupBy("match", "kind").agg(
+            F.max("confidence").alias("score"))
+        scores = stored(seeds.unionByName(found.select("match", "kind", "score")), "identifier-scores")
+    return scores.groupBy("match").agg(F.max(F.struct("score", "kind")).alias("best")).select(
+        "match", "best.score", F.col("best.kind").alias("label"))
 
 
 def find_personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -128,11 +140,11 @@ def find_personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str =
         & (F.col("start") < F.col("base_end")) & (F.col("base_start") < F.col("end")), "left",
     ).groupBy("id", "hash", "match", "before", "after", "start", "end").agg(F.max("base_kind").alias("kind")),
         "labelled-identifiers")
-    edges = contexts(labelled).withColumn("seed", F.col("kind").isNotNull().cast("int"))
-    scored = score_candidates(edges, rounds, min_seeds).where(F.col("score") >= min_score)
-    failed = F.lit(False)  # what has the form of a kind but fails its checks is not of that kind
-    for kind, pattern in KINDS.items():
-        failed |= (F.col("label") == kind) & F.col("match").rlike(pattern)
+    edges = contexts(labelled.withColumn("kind", F.expr("nullif(kind, 'email')")))  # numbers are no addresses
+    scored = score_candidates(edges, rounds, min_seeds, min_score).where(F.col("score") >= min_score)
+    # What has the very form of a kind but fails its checks is not of that kind.
+    failed = ((F.col("label") == "card") & F.length(digits_of(F.col("match"))).between(16, 19) & ~is_valid("card", F.col("match"))
+              ) | ((F.col("label") == "ip") & F.col("match").rlike(f"^{KINDS['ip']}$") & ~is_valid("ip", F.col("match")))
     added = labelled.where("kind is null").drop("kind").join(scored, "match").where(~failed).select(
         "id", "hash", F.col("label").alias("kind"), "start", "end", "match", F.lit(False).alias("base"))
     spans = base.select("id", "hash", "kind", "start", "end", "match", F.lit(True).alias("base")).unionByName(added)

@@ -150,6 +150,21 @@ def test_contexts_add_identifiers_of_unseen_form(spark):
     assert [(s.kind, s.start, s.end, s.base) for s in found] == [("phone", 12, 26, False)]
 
 
+def test_contexts_reach_other_shapes_kinds_and_patterns(spark):
+    # Phone and card numbers made up for this test.
+    texts = [f"Phone: +49 30 {1234500 + i}" for i in range(60)]
+    texts += [f"Phone: 030 {7654300 + i} weekdays" for i in range(12)]
+    texts += [f"Card: {number}" for number in ("4111 1111 1111 1111", "5500 0000 0000 0004", "6011000000000004", "4012888888881881")]
+    first = len(texts)
+    texts += ["Phone: 49 30 1234567", "Card: 378282246310005", "reach 0171 5550 123 weekdays", "49 30 1234500", "Card: 4111111111111112"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = contextual_pii.with_personal_data(docs).where(F.col("doc.doc_id") >= first).orderBy("doc.doc_id").collect()
+    assert [[(s.kind, s.match) for s in r.spans] for r in found] == [
+        [("phone", "49 30 1234567")], [("card", "378282246310005")], [("phone", "0171 5550 123")], [("phone", "49 30 1234500")], []]
+    masked = {r.doc_id: r.text for r in contextual_pii.mask_personal_data(docs).collect()}
+    assert masked[first] == "Phone: <identifier>" and masked[first + 1] == "Card: <identifier>"
+
+
 def test_lattice_sums_over_all_segmentations():
     counts = dict(enumerate(range(32000)))
     lattice = lattice_scores.Lattice(PIECES, counts)
