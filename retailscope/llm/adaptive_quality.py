@@ -103,8 +103,9 @@ def rate_cutoffs(measured: DataFrame, spreads: float, min_documents: int) -> Dat
 
     A cut-off lies so many spreads from the median, where the spread is the
     distance between the median and the quartile on the other side: junk in
-    the judged tail therefore can't widen it. Sources with fewer than
-    min_documents documents take the sketch of their whole language.
+    the judged tail therefore can't widen it. A source's own cut-offs are
+    blended with those of its whole language: they weigh more the more documents
+    it has, and half with min_documents, so no single document shifts them much.
     """
     words = measured.where("m.n_words > 0")
     sources = words.groupBy("lang", "source").agg(
@@ -113,13 +114,16 @@ def rate_cutoffs(measured: DataFrame, spreads: float, min_documents: int) -> Dat
     languages = sources.groupBy(F.col("lang").alias("language")).agg(
         *(F.kll_merge_agg_double(name).alias(f"{name}_all") for name in RATES))
     joined = sources.join(languages, F.col("lang").eqNullSafe(F.col("language")))
+    weight = F.col("n") / (F.col("n") + min_documents)
     cutoffs = []
     for name, (_, least) in RATES.items():
-        sketch = F.when(F.col("n") >= min_documents, F.col(name)).otherwise(F.col(f"{name}_all"))
-        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
-        cutoffs += [
-            (middle - spreads * F.greatest(high - middle, F.lit(least))).alias(f"{name}_low"),
-            (middle + spreads * F.greatest(middle - low, F.lit(least))).alias(f"{name}_high")]
+        bounds = []
+        for sketch in (name, f"{name}_all"):
+            low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
+            bounds.append((middle - spreads * F.greatest(high - middle, F.lit(least)),
+                           middle + spreads * F.greatest(middle - low, F.lit(least))))
+        cutoffs += [(weight * own + (1 - weight) * shared).alias(f"{name}_{side}")
+                    for side, own, shared in zip(("low", "high"), *bounds)]
     return joined.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *cutoffs)
 
 

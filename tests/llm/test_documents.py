@@ -56,6 +56,19 @@ def test_quality_rejects_symbols_and_keeps_clean_documents(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(60))
 
 
+def test_quality_cutoffs_move_smoothly_with_the_size_of_a_source(spark):
+    def highest_word_length(n):
+        counts = F.struct(F.lit(100).alias("n_words"), F.when(F.col("id") < n, 900).otherwise(400).alias("word_chars"),
+                          *(F.lit(0).alias(name) for name in ("n_symbols", "n_dup_lines", "n_repeat_words")))
+        source = F.when(F.col("id") < n, "small").otherwise("large")
+        measured = spark.range(1000).select(counts.alias("m"), F.lit("en").alias("lang"), source.alias("source"))
+        cutoffs = adaptive_quality.rate_cutoffs(measured, spreads=6.0, min_documents=200)
+        return cutoffs.where("of_source = 'small'").first().word_length_high
+
+    below, at, above = map(highest_word_length, (199, 200, 400))
+    assert 0 < at - below < 0.05 and above > at
+
+
 def test_token_counts_match_the_library(docs, texts):
     found = docs.select("doc_id", token_counts.token_count(F.col("text"), BYTES).alias("n")).collect()
     assert sorted(map(tuple, found)) == sorted((i, len(token_ids(BYTES, t))) for i, t in texts)
