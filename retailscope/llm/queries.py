@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailscope.llm import (
-    adaptive_quality, contextual_pii, html_wrappers, lattice_scores, near_duplicates, pattern_packing,
-    phrase_index, slot_sharding, token_counts, token_files)
+    adaptive_quality, contextual_pii, geometric_search, html_wrappers, lattice_scores, near_duplicates,
+    pattern_packing, phrase_automata, phrase_index, slot_sharding, syncmers, token_counts, token_files)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -95,3 +95,26 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of each web page."""
     return html_wrappers.extract_main_text(read_table(spark, tables_dir, "pages")).select(
         "page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return geometric_search.search_documents(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), top=20)
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of each document, compared with the next one and with a text made from the halves of both."""
+    length, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), length - half), F.substring("next_text", F.lit(1), half))
+    return syncmers.with_next_document(read_table(spark, tables_dir, "documents")).withColumn("edited", edited).select(
+        "doc_id", length.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
+        syncmers.fingerprint("edited").alias("edited_fingerprint"), "next_fingerprint",
+    ).select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+             syncmers.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+             syncmers.likeness("fingerprint", "next_fingerprint").alias("near_next"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 most striking phrases of each language."""
+    return phrase_automata.find_collocations(read_table(spark, tables_dir, "documents"), min_count=100, top=2000)

@@ -42,9 +42,9 @@ def slices(rows: pa.RecordBatch | pa.Array, column: str | None = None,
         yield rows.slice(start, end - start)
 
 
-def in_slices(work: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+def in_slices(work: Callable[[pa.Array], pa.Array], texts: pa.Array, limit: int = 8 << 20) -> pa.Array:
     """Apply work to one run of texts after another."""
-    done = [work(run) for run in slices(texts)]
+    done = [work(run) for run in slices(texts, limit=limit)]
     return pa.concat_arrays(done) if done else work(texts)
 
 
@@ -65,12 +65,12 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
-def split_words(texts: pa.Array, lower: bool) -> Words:
-    """Words of each text, with A-Z lower-cased on request."""
-    raw, bounds = text_bytes(texts)
-    if lower:
-        raw = LOWER[raw]
-    inside = ~IS_SPACE[raw]
+def words_in(raw: np.ndarray, bounds: np.ndarray, between: np.ndarray) -> tuple[Words, np.ndarray]:
+    """Words of texts given as bytes end to end, and the byte at which each word starts.
+
+    between marks the byte values that separate words.
+    """
+    inside = ~between[raw]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     first = bounds[:-1][bounds[:-1] < bounds[1:]]
@@ -82,4 +82,10 @@ def split_words(texts: pa.Array, lower: bool) -> Words:
         pa.large_binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(raw[inside])])
     encoded = words.dictionary_encode()
     return Words(encoded.indices.to_numpy(zero_copy_only=False),
-                 np.searchsorted(at, bounds), encoded.dictionary)
+                 np.searchsorted(at, bounds), encoded.dictionary), at
+
+
+def split_words(texts: pa.Array, lower: bool) -> Words:
+    """Words of each text, with A-Z lower-cased on request."""
+    raw, bounds = text_bytes(texts)
+    return words_in(LOWER[raw] if lower else raw, bounds, IS_SPACE)[0]
