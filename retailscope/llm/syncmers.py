@@ -130,9 +130,10 @@ def id_ranges(rows: DataFrame, key: str, ranges: int) -> DataFrame:
     limits = rows.approxQuantile(key, [i / ranges for i in range(1, ranges)], 1 / (4 * ranges)) if ranges > 1 else []
     splits = [-float("inf"), *sorted(set(limits)), float("inf")]
     if len(splits) < 3:
-        return rows.withColumn("range", F.lit(0.0))
+        return rows.withColumn("range", F.lit(0))
     return Bucketizer(splits=splits, inputCol=f"{key}_double", outputCol="range").transform(
-        rows.withColumn(f"{key}_double", F.col(key).cast("double"))).drop(f"{key}_double")
+        rows.withColumn(f"{key}_double", F.col(key).cast("double"))).drop(f"{key}_double").withColumn(
+            "range", F.col("range").cast("int"))
 
 
 def with_next_document(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -150,7 +151,7 @@ def with_next_document(documents: DataFrame, doc_id: str = "doc_id", text: str =
     rows = id_ranges(rows, "key", -(-size // range_bytes))
     heads = [tuple(r) for r in rows.groupBy("range").agg(F.min("key")).orderBy("range").collect()]  # a row per range
     before = documents.sparkSession.createDataFrame(
-        [(key, heads[i - 1][0]) for i, (_, key) in enumerate(heads)], "head long, earlier double")
+        [(key, heads[i - 1][0]) for i, (_, key) in enumerate(heads)], "head long, earlier int")
     copies = rows.join(F.broadcast(before), F.col("key") == F.col("head"), "left").select(
         "doc_id", "text", "key", F.explode(F.array_compact(F.array(
             F.struct("range", F.lit(False).alias("copy")),
