@@ -86,7 +86,7 @@ def measure(texts: pa.Array) -> pa.Array:
 @F.arrow_udf(MEASURES)
 def text_measures(texts: pa.Array) -> pa.Array:
     """Counts of words, their characters, symbols, repeated lines and repeated words."""
-    return in_slices(measure, texts)
+    return in_slices(measure, texts, limit=2 << 20)  # 37 MB of memory
 
 
 #: Rates by which documents are judged, each with the least spread that its cut-off allows for.
@@ -108,9 +108,10 @@ def rate_cutoffs(measured: DataFrame, spreads: float, min_documents: int) -> Dat
     it has, and half with min_documents, so no single document shifts them much.
     """
     words = measured.where("m.n_words > 0")
-    sources = words.groupBy("lang", "source").agg(
+    sources = stored(words.groupBy("lang", "source").agg(
         F.count("*").alias("n"),
-        *(F.kll_sketch_agg_double(F.expr(rate), F.lit(400)).alias(name) for name, (rate, _) in RATES.items()))
+        *(F.kll_sketch_agg_double(F.expr(rate), F.lit(400)).alias(name) for name, (rate, _) in RATES.items())),
+        "quality-sketches")
     languages = sources.groupBy(F.col("lang").alias("language")).agg(
         *(F.kll_merge_agg_double(name).alias(f"{name}_all") for name in RATES))
     joined = sources.join(languages, F.col("lang").eqNullSafe(F.col("language")))
