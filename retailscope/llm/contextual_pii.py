@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailscope.llm.storage import stored
+from retailscope.llm.storage import left_join_few, stored
 
 #: In the order in which spans are reported. Possessive repeats and look-behinds
 #: find the same matches as the plain forms, without trying every start in a long run.
@@ -153,31 +153,44 @@ def find_personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str =
         F.struct(order.alias("order"), "start", "end", "kind", "match", "base"))).alias("spans"))
 
 
-def with_personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """Every document as struct doc with its spans; repeated rows get equal spans."""
+def with_personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                       columns: tuple[str, ...] = ("*",), **options) -> DataFrame:
+    """Every document as struct doc, of the columns given, with its spans; repeated rows get equal spans."""
     spans = stored(find_personal_data(documents, doc_id, text, **options), "personal-data").select(
         F.col("id").alias("of_id"), F.col("hash").alias("of_hash"), "spans")
-    rows = documents.select(F.struct("*").alias("doc"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"))
+    rows = documents.select(F.struct(*columns).alias("doc"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"))
     return rows.join(
         spans, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("hash") == F.col("of_hash")), "left",
     ).select("doc", F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType)).alias("spans"))
 
 
+def replace_matches(text: Column, pattern: str, mark: str, chosen) -> Column:
+    """The text with those matches of a pattern replaced that are chosen."""
+    pieces = F.zip_with(
+        F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+        lambda before, match: F.concat(before, F.when(match.isNotNull() & chosen(match), mark).otherwise(F.coalesce(match, F.lit("")))))
+    return F.array_join(pieces, "")
+
+
 def mask_personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The documents with every span replaced by its kind in angle brackets, columns unchanged.
 
-    Spans are replaced where their form finds them again, one kind after another.
+    What has the form of a kind is replaced where the text is read, one kind after
+    another. Only texts with identifiers that contexts add are joined with them.
     """
-    found = with_personal_data(documents, doc_id, text, **options)
-    masked = F.col(f"doc.{text}")
-    for kind, pattern in (KINDS | {"candidate": CANDIDATE}).items():
-        of_kind = F.filter("spans", lambda s: (s["kind"] == kind) & s["base"] if kind in KINDS else ~s["base"])
-        found = found.select("doc", "spans", masked.alias("masked"), F.transform(of_kind, lambda s: s["match"]).alias("drop"))
-        pieces = F.zip_with(
-            F.split("masked", pattern, -1), F.regexp_extract_all("masked", F.lit(pattern), F.lit(0)),
-            lambda before, match: F.concat(before, F.when(
-                F.array_contains("drop", match), f"<{kind if kind in KINDS else 'identifier'}>").otherwise(
-                    F.coalesce(match, F.lit("")))))
-        masked = F.when(F.size("drop") > 0, F.array_join(pieces, "")).otherwise(F.col("masked"))
-    return found.select("doc", masked.alias("masked")).select(
-        *(F.col("masked" if name == text else f"doc.`{name}`").alias(name) for name in documents.columns))
+    spans = stored(find_personal_data(documents, doc_id, text, **options).select(
+        F.col("id").alias("of_id"), F.col("hash").alias("of_hash"),
+        F.transform(F.filter("spans", lambda s: ~s["base"]), lambda s: s["match"]).alias("added"),
+    ).where(F.size("added") > 0), "added-identifiers")
+    found = left_join_few(documents.select(
+        F.struct("*").alias("doc"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash")), spans)
+    found = found.select("doc", F.col(f"doc.`{text}`").alias("masked"), "added")
+    may_hold = {"email": F.col("masked").contains("@"), "phone": F.col("masked").contains("+")}
+    for kind, pattern in KINDS.items():
+        found = found.withColumn("masked", F.when(
+            may_hold.get(kind, F.col("masked").rlike("[0-9]")),
+            replace_matches(F.col("masked"), pattern, f"<{kind}>", lambda match: is_valid(kind, match)),
+        ).otherwise(F.col("masked")))
+    found = found.withColumn("masked", F.when(F.size("added") > 0, replace_matches(
+        F.col("masked"), CANDIDATE, "<identifier>", lambda match: F.array_contains("added", match))).otherwise(F.col("masked")))
+    return found.select(*(F.col("masked" if name == text else f"doc.`{name}`").alias(name) for name in documents.columns))

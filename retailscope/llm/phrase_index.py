@@ -13,7 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailscope.llm.storage import stored
+from retailscope.llm.storage import left_join_few, stored
 
 #: A word is a run of ASCII letters, digits and all characters beyond ASCII.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -86,9 +86,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, doc_id:
         F.slice("words", p["start"] + 1, p["length"])) == p["window"])
     covered = F.array_distinct(F.flatten(F.transform(
         "exact", lambda p: F.sequence(p["start"], p["start"] + p["length"] - 1))))
-    return rows.join(
-        candidates, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("hash") == F.col("of_hash")), "left",
-    ).select("doc", F.size("words").cast("long").alias("n_words"), "places", exact.alias("exact")).select(
+    return left_join_few(rows, candidates).select("doc", F.size("words").cast("long").alias("n_words"), "places", exact.alias("exact")).select(
         "doc", "n_words",
         F.coalesce(F.size(covered), F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(F.size("places") - F.size("exact"), F.lit(0)).cast("long").alias("n_near"),

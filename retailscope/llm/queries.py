@@ -68,7 +68,8 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spans of personal data in each document: those found by form are counted and digested."""
-    found = contextual_pii.with_personal_data(read_table(spark, tables_dir, "documents"))
+    found = contextual_pii.with_personal_data(
+        read_table(spark, tables_dir, "documents"), columns=("doc_id",))
     listed = lambda spans: F.array_join(F.transform(
         spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     base = F.filter("spans", lambda s: s["base"])
