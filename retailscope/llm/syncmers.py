@@ -138,7 +138,7 @@ def id_ranges(rows: DataFrame, key: str, ranges: int) -> DataFrame:
 
 def with_next_document(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
                        range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Every document as doc_id, text and fingerprint with those of the document that follows by id.
+    """Every document as doc_id and text, with the text of the document that follows by id.
 
     The last one is followed by the first. Documents without an id come first;
     equal ids are ordered by the hash of their texts. Null texts are empty. Texts
@@ -158,7 +158,5 @@ def with_next_document(documents: DataFrame, doc_id: str = "doc_id", text: str =
             F.when(F.col("earlier").isNotNull(), F.struct(F.col("earlier").alias("range"), F.lit(True).alias("copy"))))),
         ).alias("to")).select("doc_id", "text", "key", "to.*")
     order = Window.partitionBy("range").orderBy("copy", "key", F.xxhash64("text"))
-    return copies.repartition("range").withColumn("fingerprint", fingerprint("text")).withColumn(
-        "next", F.lead(F.struct("text", "fingerprint")).over(order)).where("not copy").select(
-            "doc_id", "text", "fingerprint", F.col("next.text").alias("next_text"),
-            F.col("next.fingerprint").alias("next_fingerprint"))
+    return copies.withColumn("next_text", F.lead("text").over(order)).where("not copy").select(
+        "doc_id", "text", "next_text")
