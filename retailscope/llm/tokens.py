@@ -26,7 +26,7 @@ IS_MARK = np.zeros(256, bool)  # punctuation and symbols
 IS_MARK[33:48] = IS_MARK[58:65] = IS_MARK[91:97] = IS_MARK[123:127] = True
 
 #: Distinct chunks whose ids a process keeps; beyond that it starts anew.
-CACHED_CHUNKS = 700_000
+CACHED_CHUNKS = 350_000
 
 
 def split_chunks(texts: pa.Array, whole: list[str]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
