@@ -14,9 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from retailscope.operators import (
-    calendar, churn, cohorts, customers, dashboard, forecast, locations, payments, products,
-    quality, trends)
-from retailscope.plans import incremental, publish, refresh
+    calendar, churn, cohorts, customers, dashboard, demand, forecast, locations, payments, products,
+    quality, recommendations, segment_moves, trends)
+from retailscope.plans import (
+    catalog, clean_sales as cleaning, incremental, publish, purged_table, reach, refresh, star_schema)
 from retailscope.session import new_run_dir
 from retailscope.sources import feed as feed_source
 from retailscope.sources.holidays import read_holidays
@@ -109,6 +110,10 @@ def category_product_summary(spark, tables_dir):
     return products.category_product_summary(sales(spark, tables_dir))
 
 
+def treemap_totals(spark, tables_dir):
+    return products.treemap_totals(sales(spark, tables_dir))
+
+
 def category_performance(spark, tables_dir):
     return products.category_performance(sales(spark, tables_dir))
 
@@ -213,6 +218,17 @@ def clv_concentration(spark, tables_dir):
     return customers.clv_concentration(sales(spark, tables_dir))
 
 
+def customer_survival_curve(spark, tables_dir):
+    return customers.customer_survival_curve(sales(spark, tables_dir))
+
+
+def rfm_segment_moves(spark, tables_dir, output_dir=None):
+    """Write each customer's segment per quarter end under ``output_dir`` (fresh by default) and count the moves."""
+    segments = _written(segment_moves.customer_segments(sales(spark, tables_dir)),
+                        output_dir or new_run_dir(spark, "customer_segments"))
+    return segment_moves.rfm_segment_moves(segments)
+
+
 def customer_journey(spark, tables_dir):
     return customers.customer_journey(sales(spark, tables_dir))
 
@@ -265,6 +281,10 @@ def sales_overview(spark, tables_dir):
     return trends.sales_overview(sales(spark, tables_dir))
 
 
+def unusual_sales_days(spark, tables_dir):
+    return trends.unusual_sales_days(sales(spark, tables_dir))
+
+
 def monthly_performance(spark, tables_dir):
     return trends.monthly_performance(sales(spark, tables_dir))
 
@@ -354,6 +374,32 @@ def export_report_bundle(spark, tables_dir):
     return publish.read_back_csv(spark, path, publish.export_report_bundle(sales(spark, tables_dir), path))
 
 
+def publish_sales_catalog(spark, tables_dir, database="default"):
+    """Publish the table and its views in ``database``, and count them from another session."""
+    return catalog.publish_sales_catalog(order_lines(spark, tables_dir), new_run_dir(spark, "catalog_sales"), database)
+
+
+def clean_sales_table(spark, tables_dir, output_dir=None):
+    """Write the clean table to ``output_dir`` (fresh by default) and return it."""
+    return _written(cleaning.clean_sales(order_lines(spark, tables_dir)), output_dir or new_run_dir(spark, "clean_sales"))
+
+
+def sales_star_schema(spark, tables_dir, schema_dir=None):
+    """Write facts and dimensions to ``schema_dir`` (fresh by default), keeping the keys that it holds."""
+    return star_schema.write_star_schema(order_lines(spark, tables_dir), schema_dir or new_run_dir(spark, "star_schema"))
+
+
+def purged_sales_refresh(spark, tables_dir, table_dir=None, since=YEAR_END_CLOSE):
+    """Bring the purged table in ``table_dir`` (fresh by default) up to date and report its months."""
+    return purged_table.purged_sales_refresh(order_lines(spark, tables_dir), table_dir or new_run_dir(spark, "purged_months"), since)
+
+
+def customer_reach(spark, tables_dir, summary_dir=None):
+    """Add newly loaded rows to the daily summaries in ``summary_dir`` (fresh by default) and answer from them."""
+    return reach.customer_reach(reach.add_summaries(
+        order_lines(spark, tables_dir), summary_dir or new_run_dir(spark, "daily_customers")))
+
+
 def monthly_sales_upsert(spark, tables_dir, state_dir=None):
     """One incremental run against ``state_dir`` (a fresh folder by default)."""
     return incremental.monthly_sales_upsert(order_lines(spark, tables_dir),
@@ -424,3 +470,11 @@ def sales_forecast(spark, tables_dir):
 
 def churn_propensity(spark, tables_dir):
     return churn.churn_propensity(sales(spark, tables_dir))
+
+
+def product_recommendations(spark, tables_dir):
+    return recommendations.product_recommendations(sales(spark, tables_dir))
+
+
+def product_demand_forecast(spark, tables_dir):
+    return demand.product_demand_forecast(sales(spark, tables_dir))

@@ -494,3 +494,40 @@ SELECT count(*) AS total_customers,
        CAST(sum(pending_sales) AS DECIMAL(38,2)) AS total_pending_sales,
        CAST(sum(cancelled_sales) AS DECIMAL(38,2)) AS total_cancelled_sales
 FROM j"""
+
+
+# ---------------------------------------------------------------- survival
+
+def customer_survival_curve(sales: DataFrame, silent_days: int = 90) -> DataFrame:
+    """Kaplan-Meier estimate of how long customers keep buying, one row per lifespan in days.
+
+    A customer whose last order lies ``silent_days`` or more before the latest
+    order in the table has left; the others are still active, so their lifespans
+    count as lower bounds. Customers are reduced to their lifespans first; the
+    running figures then see no more rows than the calendar has days.
+    """
+    latest = sales.agg(F.max("order_date")).first()[0]
+    spans = (sales.where(F.col(CUSTOMER).isNotNull() & F.col("order_date").isNotNull())
+             .groupBy(CUSTOMER).agg(F.min("order_date").alias("first"), F.max("order_date").alias("last")))
+    has_left = F.datediff(F.lit(latest).cast("date"), "last") >= silent_days
+    lifespans = (spans.groupBy(F.datediff("last", "first").alias("lifespan_days"))
+                 .agg(F.count_if(has_left).alias("left_customers"), F.count_if(~has_left).alias("active_customers")))
+    longer = Window.orderBy(F.desc("lifespan_days"))
+    shorter = Window.orderBy("lifespan_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (lifespans
+            .withColumn("at_risk", F.sum(F.col("left_customers") + F.col("active_customers")).over(longer))
+            .withColumn("survival", F.product(1 - F.col("left_customers") / F.col("at_risk")).over(shorter))
+            .select("lifespan_days", "at_risk", "left_customers", "active_customers", "survival"))
+
+
+CUSTOMER_SURVIVAL_CURVE_SQL = """
+WITH c AS (SELECT customer_name, min(order_date) AS a, max(order_date) AS b FROM order_lines
+           WHERE customer_name IS NOT NULL AND order_date IS NOT NULL GROUP BY 1),
+l AS (SELECT b - a AS days, b <= (SELECT max(order_date) FROM order_lines) - 90 AS gone FROM c),
+g AS (SELECT days, count(*) FILTER (gone) AS gone, count(*) FILTER (NOT gone) AS active FROM l GROUP BY 1),
+r AS (SELECT *, sum(gone + active) OVER (ORDER BY days DESC) AS at_risk FROM g)
+SELECT CAST(days AS INTEGER) AS lifespan_days, CAST(at_risk AS BIGINT) AS at_risk, gone AS left_customers,
+       active AS active_customers,
+       (SELECT product(1 - x.gone / x.at_risk) FROM r x WHERE x.days <= r.days) AS survival
+FROM r
+"""

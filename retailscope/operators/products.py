@@ -281,3 +281,30 @@ SELECT line_count, count(*) AS order_count, CAST(sum(order_sales) AS DECIMAL(38,
        100.0::DOUBLE * count(*) / sum(count(*)) OVER () AS order_share
 FROM o GROUP BY line_count
 """
+def treemap_totals(sales: DataFrame) -> DataFrame:
+    """Distinct orders, revenue and units of the whole table, each category and each product.
+
+    ``level`` tells a total's empty names from groups whose names are NULL. Rows
+    are reduced to one per category, product and order first, so the rollup
+    expands that table and not the lines of a busy product.
+    """
+    per_order = sales.groupBy("category", "product", "order_id").agg(
+        revenue(), F.sum("quantity").alias("units_sold"))
+    level = F.element_at(F.array(F.lit("product"), F.lit("category"), F.lit("total")),
+                         (F.grouping("category") + F.grouping("product") + 1).cast("int"))
+    return (per_order.rollup("category", "product")
+            .agg(level.alias("level"), F.count_distinct("order_id").alias("order_count"),
+                 F.sum("total_sales").cast("decimal(28,2)").alias("total_sales"),
+                 F.sum("units_sold").alias("units_sold"))
+            .select("level", "category", "product", "order_count", "total_sales", "units_sold"))
+
+
+# The same totals in DuckDB, one level after another.
+TREEMAP_TOTALS_SQL = " UNION ALL ".join(f"""
+SELECT '{level}' AS level, {category} AS category, {product} AS product,
+       count(DISTINCT order_id) AS order_count, CAST(sum(total_sales) AS DECIMAL(28,2)) AS total_sales,
+       CAST(sum(quantity) AS BIGINT) AS units_sold
+FROM order_lines {grouping}""" for level, category, product, grouping in [
+    ("total", "CAST(NULL AS VARCHAR)", "CAST(NULL AS VARCHAR)", "HAVING count(*) > 0"),
+    ("category", "category", "CAST(NULL AS VARCHAR)", "GROUP BY order_lines.category"),
+    ("product", "category", "product", "GROUP BY order_lines.category, order_lines.product")])

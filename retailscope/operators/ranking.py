@@ -141,6 +141,14 @@ def tile_of(position: Column, n: int, tiles: int) -> Column:
     return F.when(position <= big, first).otherwise(rest).cast("int")
 
 
+def tile_in_group(position: Column, n: Column, tiles: int) -> Column:
+    """``tile_of`` where the number of rows is a column, as for positions within groups."""
+    base, extra = F.floor(n / tiles), n % tiles
+    big = extra * (base + 1)
+    rest = F.floor((position - 1 - big) / F.greatest(base, F.lit(1))) + extra + 1
+    return F.when(position <= big, F.floor((position - 1) / (base + 1)) + 1).otherwise(rest).cast("int")
+
+
 def exact_tiles(df: DataFrame, orderings: dict[str, Ordering], tiles: int = 5,
                 bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Add one tile column per ordering, equal to ``F.ntile(tiles)`` over it."""

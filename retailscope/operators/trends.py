@@ -90,6 +90,51 @@ def sales_overview(sales: DataFrame) -> DataFrame:
                     .alias("mom_growth_percentage")))
 
 
+def unusual_sales_days(sales: DataFrame, threshold: float = 5.0) -> DataFrame:
+    """Revenue of every calendar date against the same weekday in the weeks around it.
+
+    The expected revenue is the median of up to four weeks before and after, so a
+    single odd week does not shift it. A day is unusual when its deviation (the
+    logarithm of the ratio) is more than ``threshold`` times the median deviation
+    of all days, or when nothing was sold though something was expected.
+    """
+    days = daily_sales(sales.where(F.col(DATE).isNotNull()), "daily_sales")
+    span = days.agg(F.min(DATE).alias("first"), F.max(DATE).alias("last")).where("first IS NOT NULL")
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias(DATE))
+    daily = calendar.join(days, DATE, "left").select(
+        DATE, F.coalesce("daily_sales", F.lit(0)).cast("decimal(28,2)").alias("daily_sales"))
+    weekday = Window.partitionBy(F.dayofweek(DATE)).orderBy(DATE)
+    revenue = F.col("daily_sales").cast("double")
+    around = F.sort_array(F.array_compact(F.array(
+        *(shift(revenue, weeks).over(weekday) for weeks in range(1, 5) for shift in (F.lag, F.lead)))))
+    lower, upper = F.floor((F.size("around") - 1) / 2), F.floor(F.size("around") / 2)
+    middle = (F.col("around")[lower.cast("int")] + F.col("around")[upper.cast("int")]) / 2
+    expected = daily.withColumn("around", around).withColumn(
+        "expected_sales", F.when(F.size("around") > 0, middle))
+    deviating = expected.withColumn("deviation", F.when(
+        (F.col("daily_sales") > 0) & (F.col("expected_sales") > 0), F.ln(revenue / F.col("expected_sales"))))
+    typical = F.median(F.abs("deviation")).over(Window.partitionBy())
+    is_unusual = (F.abs("deviation") > threshold * F.col("typical")) | (
+        (F.col("expected_sales") > 0) & (F.col("daily_sales") <= 0))
+    return deviating.withColumn("typical", typical).select(
+        DATE, "daily_sales", "expected_sales", "deviation", F.coalesce(is_unusual, F.lit(False)).alias("is_unusual"))
+
+
+UNUSUAL_SALES_DAYS_SQL = """
+WITH d AS (SELECT order_date, sum(total_sales) AS s FROM order_lines WHERE order_date IS NOT NULL GROUP BY 1),
+c AS (SELECT CAST(unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS DATE) AS order_date FROM d),
+f AS (SELECT order_date, CAST(coalesce(s, 0) AS DECIMAL(28,2)) AS daily_sales FROM c LEFT JOIN d USING (order_date)),
+e AS (SELECT a.order_date, a.daily_sales, median(CAST(b.daily_sales AS DOUBLE)) AS expected_sales
+      FROM f a LEFT JOIN f b ON b.order_date <> a.order_date AND abs(b.order_date - a.order_date) IN (7, 14, 21, 28)
+      GROUP BY 1, 2),
+v AS (SELECT *, CASE WHEN daily_sales > 0 AND expected_sales > 0
+                THEN ln(CAST(daily_sales AS DOUBLE) / expected_sales) END AS deviation FROM e)
+SELECT *, coalesce(abs(deviation) > 5 * (SELECT median(abs(deviation)) FROM v)
+                   OR (expected_sales > 0 AND daily_sales <= 0), FALSE) AS is_unusual
+FROM v
+"""
+
+
 def monthly_performance(sales: DataFrame) -> DataFrame:
     """Revenue, distinct orders and distinct customers per ``yyyy-MM``."""
     return (sales.groupBy(month_label(DATE).alias("month"))
@@ -152,7 +197,8 @@ def holiday_sales(sales: DataFrame, holidays: DataFrame) -> DataFrame:
     """Revenue on each holiday against the mean revenue of ordinary sale days.
 
     Both inputs are first reduced to one row per day, so the join and the
-    baseline window work on calendar-sized tables.
+    baseline window work on calendar-sized tables. A day whose rows all lack an
+    amount counts as a day with no revenue.
     """
     days = (sales.where(F.col(DATE).isNotNull()).groupBy("order_date")
             .agg(F.sum("total_sales").alias("total_sales"),

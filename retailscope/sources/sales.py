@@ -36,6 +36,10 @@ ORDER_LINES_SCHEMA = T.StructType(
     SALES_SCHEMA.fields + [T.StructField("ingested_at", T.TimestampType())])
 
 
+# Tables whose files have been checked, by path, list of files and schema.
+_checked: set[tuple[str, int, str]] = set()
+
+
 class SchemaMismatchError(ValueError):
     """A stored table does not have the declared column types."""
 
@@ -67,7 +71,8 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
     Parquet carries its own types. Spark merges the footers of all files in
     parallel, which fails where two files disagree on a type; the merged types
     are checked, and the files are then read with ``schema`` itself, so that
-    columns outside it never reach the scan. CSV has no stored
+    columns outside it never reach the scan. Footers are read once for a list of
+    files, not before every report. CSV has no stored
     types and is read with ``schema`` directly, failing on a malformed row.
     """
     if fmt == "table":
@@ -75,9 +80,12 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
         check_schema(path, table.schema, schema)
         return table.select(*schema.fieldNames())
     if fmt == "parquet":
-        stored = spark.read.option("mergeSchema", "true").parquet(path).schema
-        check_schema(path, stored, schema)
-        return spark.read.schema(schema).parquet(path)
+        table = spark.read.schema(schema).parquet(path)
+        seen = (path, hash(frozenset(table.inputFiles())), schema.simpleString())
+        if seen not in _checked:
+            check_schema(path, spark.read.option("mergeSchema", "true").parquet(path).schema, schema)
+            _checked.add(seen)
+        return table
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true").option("mode", "FAILFAST")

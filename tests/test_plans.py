@@ -1,11 +1,14 @@
 """Physical plans: filters and columns reach the scan, no Python per row,
 no single-task window over customers."""
 
+import re
+
 import pytest
 
 from oracle import data_dir
 from retailscope import jobs
 from retailscope.operators import customers, quality
+from retailscope.sources import feed
 
 
 def plan(df):
@@ -23,8 +26,8 @@ BATCH_REPORTS = [
     "buyer_segments", "customer_lifetime_value", "customer_journey", "customer_funnel",
     "cohort_retention", "cohort_revenue", "sales_overview", "monthly_performance",
     "weekly_sales", "holiday_sales", "late_arrivals_report", "duplicate_rows",
-    "drop_duplicate_rows", "ingest_order_feed", "feed_quarantine", "feed_replayed_files",
-    "dashboard_summary", "date_dimension",
+    "drop_duplicate_rows", "feed_replayed_files", "dashboard_summary", "date_dimension",
+    "treemap_totals", "customer_survival_curve", "unusual_sales_days",
 ]
 
 
@@ -34,6 +37,12 @@ def test_no_python_evaluation(spark, name):
     assert not any(node in text for node in PYTHON_NODES)
 
 
+@pytest.mark.parametrize("rows", [feed.ingest_order_feed, feed.feed_quarantine])
+def test_feed_is_parsed_by_built_in_functions(spark, rows):
+    text = plan(rows(jobs.order_feed(spark, data_dir("sf0.001"))))
+    assert "Aggregate" in text and not any(node in text for node in PYTHON_NODES)
+
+
 def test_year_filter_and_columns_reach_the_scan(spark):
     text = plan(jobs.category_month_pivot(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date,2025-01-01)" in text
@@ -51,11 +60,11 @@ def test_rank_filter_is_applied_before_the_single_task(spark):
     assert "WindowGroupLimit" in text
 
 
-def test_rfm_tiles_do_not_use_a_single_partition_window(spark):
+def test_no_single_task_reads_customer_rows_for_rfm_tiles(spark):
     sales = jobs.sales(spark, data_dir("sf0.01"))
     text = plan(customers.rfm_segments(sales, bucket_rows=500))
-    assert "SinglePartition" not in text
-    assert "hashpartitioning(_range_r_score" in text
+    single = re.findall(r"Exchange\nInput \[\d+\]: \[(.*?)\]\nArguments: SinglePartition", text)
+    assert single and all(re.sub(r"#\w+", "", columns) == "_range, _rows" for columns in single)
 
 
 def test_purge_keeps_null_ids_out_of_the_join(spark):

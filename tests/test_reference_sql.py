@@ -9,8 +9,8 @@ import pytest
 from oracle import assert_same, data_dir
 from retailscope import jobs
 from retailscope.operators import (
-    calendar, cohorts, customers, dashboard, locations, payments, products, quality, trends)
-from retailscope.plans import incremental
+    calendar, cohorts, customers, dashboard, locations, payments, products, quality, segment_moves, trends)
+from retailscope.plans import catalog, clean_sales, incremental, purged_table
 from retailscope.sources import feed, sales
 from retailscope.streaming import sales_streams
 
@@ -88,6 +88,14 @@ CASES = {
     "ingest_order_feed": (jobs.ingest_order_feed, feed.INGEST_ORDER_FEED_SQL),
     "feed_quarantine": (jobs.feed_quarantine, feed.FEED_QUARANTINE_SQL),
     "feed_replayed_files": (jobs.feed_replayed_files, feed.FEED_REPLAYED_FILES_SQL),
+    "treemap_totals": (jobs.treemap_totals, products.TREEMAP_TOTALS_SQL),
+    "customer_survival_curve": (jobs.customer_survival_curve, customers.CUSTOMER_SURVIVAL_CURVE_SQL),
+    "unusual_sales_days": (jobs.unusual_sales_days, trends.UNUSUAL_SALES_DAYS_SQL),
+    "rfm_segment_moves": (jobs.rfm_segment_moves, segment_moves.RFM_SEGMENT_MOVES_SQL),
+    "publish_sales_catalog": (jobs.publish_sales_catalog, catalog.PUBLISH_SALES_CATALOG_SQL),
+    "clean_sales_table": (jobs.clean_sales_table, clean_sales.CLEAN_SALES_SQL),
+    "purged_sales_refresh": (jobs.purged_sales_refresh,
+                             purged_table.purged_sales_refresh_sql("2026-01-01 00:00:00+00")),
     "monthly_sales_upsert": (jobs.monthly_sales_upsert, incremental.MONTHLY_SALES_UPSERT_SQL),
     "append_feed_to_sales": (jobs.append_feed_to_sales, incremental.APPEND_FEED_TO_SALES_SQL),
     "streaming_daily_revenue": (jobs.streaming_daily_revenue, sales_streams.DAILY_REVENUE_SQL),
