@@ -27,6 +27,9 @@ LENGTH = INNER + PLACES - 1
 
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
 
+#: Pairs of fingerprints compared together, so that memory doesn't follow the batch.
+ROWS_AT_ONCE = 256
+
 #: Text in a range of documents that one task puts in order.
 RANGE_BYTES = 32 << 20
 
@@ -76,7 +79,7 @@ def fingerprint(texts: pa.Array) -> pa.Array:
 
     Equal texts have equal fingerprints. Null and empty texts have an empty one.
     """
-    return in_slices(fingerprints, texts, limit=4 << 20)
+    return in_slices(fingerprints, texts, limit=1 << 20)
 
 
 def unpack(prints: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -99,14 +102,8 @@ def occurrences(groups: np.ndarray) -> np.ndarray:
     return rank
 
 
-@F.arrow_udf(DoubleType())
-def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Share of the anchors of two fingerprints that match in hash and place, from 0 to 1.
-
-    An anchor matches in place if a neighbouring match lies at the same distance
-    in both texts, so passages may move but chance hits don't count. Equal
-    fingerprints, empty ones included, have 1.
-    """
+def compare(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """Likeness of the fingerprints in each row."""
     (row_a, hash_a, place_a, size_a), (row_b, hash_b, place_b, size_b) = unpack(left), unpack(right)
     keys = np.concatenate((row_a << 24 | hash_a, row_b << 24 | hash_b))
     groups = np.unique(keys, return_inverse=True)[1]
@@ -122,7 +119,19 @@ def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
     matched[:-1] |= together
     matched |= np.minimum(size_a, size_b)[row] == 1
     hits, total = np.bincount(row[matched], minlength=len(size_a)), size_a + size_b
-    return pa.array(np.where(total == 0, 1.0, 2 * hits / np.maximum(total, 1)))
+    return np.where(total == 0, 1.0, 2 * hits / np.maximum(total, 1))
+
+
+@F.arrow_udf(DoubleType())
+def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Share of the anchors of two fingerprints that match in hash and place, from 0 to 1.
+
+    An anchor matches in place if a neighbouring match lies at the same distance
+    in both texts, so passages may move but chance hits don't count. Equal
+    fingerprints, empty ones included, have 1.
+    """
+    parts = [compare(left.slice(at, ROWS_AT_ONCE), right.slice(at, ROWS_AT_ONCE)) for at in range(0, len(left), ROWS_AT_ONCE)]
+    return pa.array(np.concatenate([np.zeros(0), *parts]))
 
 
 def id_ranges(rows: DataFrame, key: str, ranges: int) -> DataFrame:
