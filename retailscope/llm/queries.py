@@ -110,11 +110,8 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     edited = F.concat(F.substring("text", F.lit(1), length - half), F.substring("next_text", F.lit(1), half))
     return syncmers.with_next_document(read_table(spark, tables_dir, "documents")).withColumn("edited", edited).select(
         "doc_id", length.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        syncmers.fingerprint("text").alias("fingerprint"), syncmers.fingerprint("edited").alias("edited_fingerprint"),
-        syncmers.fingerprint("next_text").alias("next_fingerprint"),
-    ).select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-             syncmers.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-             syncmers.likeness("fingerprint", "next_fingerprint").alias("near_next"))
+        syncmers.compare_texts("text", "edited", "next_text").alias("compared"),
+    ).select("doc_id", "n_chars", "edited_sha256", "compared.*")
 
 
 def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from retailscope.llm.words import in_slices, text_bytes
+from retailscope.llm.words import in_slices, slices, text_bytes
 
 INNER = 8  # bytes, one 64-bit integer
 PLACES = 32  # inner runs of an anchor; a power of two
@@ -134,6 +134,24 @@ def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(np.concatenate([np.zeros(0), *parts]))
 
 
+@F.arrow_udf(StructType([
+    StructField("fingerprint", StringType()), StructField("edited_fingerprint", StringType()),
+    StructField("near_edited", DoubleType()), StructField("near_next", DoubleType())]))
+def compare_texts(texts: pa.Array, edited: pa.Array, following: pa.Array) -> pa.Array:
+    """Fingerprints of a text and its edited version, and the likeness of the text to that and to a third one.
+
+    All in one pass, so that a task needs one Python process and no fingerprint goes back and forth.
+    """
+    rows = pa.record_batch([texts, edited, following], names=["text", "edited", "following"])
+    parts = []
+    for run in list(slices(rows, "text", 1 << 20)) or [rows]:
+        own, changed, after = map(fingerprints, run.columns)
+        parts.append(pa.StructArray.from_arrays(
+            [own, changed, pa.array(compare(own, changed)), pa.array(compare(own, after))],
+            ["fingerprint", "edited_fingerprint", "near_edited", "near_next"]))
+    return pa.concat_arrays(parts)
+
+
 def id_ranges(rows: DataFrame, key: str, ranges: int) -> DataFrame:
     """Add range: rows with keys of near-equal number, lower keys first."""
     limits = rows.approxQuantile(key, [i / ranges for i in range(1, ranges)], 1 / (4 * ranges)) if ranges > 1 else []
