@@ -31,7 +31,7 @@ MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6
 ROWS_AT_ONCE = 256
 
 #: Text in a range of documents that one task puts in order.
-RANGE_BYTES = 32 << 20
+RANGE_BYTES = 8 << 20
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
