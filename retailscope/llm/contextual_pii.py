@@ -145,7 +145,11 @@ def find_personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str =
     # What has the very form of a kind but fails its checks is not of that kind.
     failed = ((F.col("label") == "card") & F.length(digits_of(F.col("match"))).between(16, 19) & ~is_valid("card", F.col("match"))
               ) | ((F.col("label") == "ip") & F.col("match").rlike(f"^{KINDS['ip']}$") & ~is_valid("ip", F.col("match")))
-    added = labelled.where("kind is null").drop("kind").join(scored, "match").where(~failed).select(
+    # A context may be shared by several kinds; a number is only of one that its form allows.
+    digits = F.length(digits_of(F.col("match")))
+    possible = ((F.col("label") == "card") & digits.between(12, 19)) | ((F.col("label") == "phone") & (digits <= 15)) | (
+        (F.col("label") == "ip") & F.col("match").rlike("^[0-9]{1,3}([^0-9]+[0-9]{1,3}){3}$"))
+    added = labelled.where("kind is null").drop("kind").join(scored, "match").where(possible & ~failed).select(
         "id", "hash", F.col("label").alias("kind"), "start", "end", "match", F.lit(False).alias("base"))
     spans = base.select("id", "hash", "kind", "start", "end", "match", F.lit(True).alias("base")).unionByName(added)
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))

@@ -163,6 +163,14 @@ def test_contexts_add_identifiers_of_unseen_form(spark):
     assert [(s.kind, s.start, s.end, s.base) for s in found] == [("phone", 12, 26, False)]
 
 
+def test_contexts_add_only_what_has_a_possible_form(spark):
+    # Addresses and a long number made up for this test.
+    rows = [(i, f"host 10.20.130.{i} is up") for i in range(100, 140)]
+    docs = spark.createDataFrame(rows + [(98, "host 1234567890123456 is up"), (99, "host 10-0-100-250 is up")], "doc_id long, text string")
+    found = {r.doc.doc_id: [(s.kind, s.match) for s in r.spans] for r in contextual_pii.with_personal_data(docs).where("doc.doc_id < 100").collect()}
+    assert found == {98: [], 99: [("ip", "10-0-100-250")]}
+
+
 def test_contexts_reach_other_shapes_kinds_and_patterns(spark):
     # Phone and card numbers made up for this test.
     texts = [f"Phone: +49 30 {1234500 + i}" for i in range(60)]
