@@ -5,8 +5,8 @@ whose text is the same on nearly all pages of a host is named by that text too.
 The streams of a host's pages are aligned one after another: slots that repeat
 fold into repeated groups, and slots that some pages lack become optional. The
 result is a union-free regular expression, the host's wrapper. Its slots with a
-fixed text are the template; the others, inside the region that holds most of
-their text, are the article.
+fixed text are the template; the others tell the region that holds most of their
+text. That region is the article, without the template's texts at its two ends.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
 from hashlib import blake2b
+from itertools import groupby
 
 import pandas as pd
 import pyarrow as pa
@@ -44,26 +45,42 @@ OUTSIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?<!no[_-])(?<!has[_-])(?<!with[_-])(?<!without[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|menu|nav\w*|foot\w*|masthead|cookies?|consent"
     r"|notice|alert|comments?|disqus|share|social|related|recommended|subscribe|newsletter|breadcrumbs?|widget|popup"
     r"|modal|login|search)(?:$|[\s_-])", re.IGNORECASE)
+#: Words that say no more than where an element is or that it holds something. Inside an article, a
+#: class marks a menu or the like only if it has no other words: "share-buttons" does, "social-history" doesn't.
+PLAIN_WORDS = re.compile(
+    r"area|article|bar|block|blog|body|bottom|box|button|container|content|entry|form|group|header|inline|inner|item|left"
+    r"|link|list|main|outer|page|panel|post|primary|right|secondary|section|site|slot|text|top|unit|wrap|wrapper", re.IGNORECASE)
+HEADING = re.compile(r"h[1-6]", re.IGNORECASE)
 
 
 #: A text belongs to the template if this share of a host's pages has it, and at least so many pages.
 TEMPLATE_SHARE = 0.9
 TEMPLATE_PAGES = 3
+#: A host's pages that share more of their text than this are versions of one page, and have no template.
+MOST_TEMPLATE = 0.75
 
 #: Streams that are aligned in one group.
 GROUP = 64
 
 
+def wholly_outside(name: str) -> bool:
+    """Whether one class or id says menu, advert or the like, and nothing else."""
+    words = [word for word in re.split(r"[_-]+", name) if word and not PLAIN_WORDS.fullmatch(word.removesuffix("s"))]
+    return bool(words and OUTSIDE_NAMES.search(name)) and all(map(OUTSIDE_NAMES.search, words))
+
+
 @lru_cache(maxsize=10_000)
-def described(attributes: str) -> tuple[str, bool]:
-    """An element's classes, as they are in slots, and whether it is named like a menu, advert or the like.
+def described(attributes: str) -> tuple[str, bool, bool]:
+    """An element's classes, as they are in slots, and whether a name marks a menu, advert or the like.
 
-    Ids are left out and digits are equal, as both may differ from page to page.
+    The first mark holds outside articles, the second inside them. Ids are left
+    out and digits are equal, as both may differ from page to page.
     """
     names = [(key.lower(), a or b or c) for key, a, b, c in NAMED.findall(attributes)]
     classes = " ".join(name for key, name in names if key == "class").split()
     label = "".join("." + re.sub(r"[^\w-]+", "_", re.sub(r"\d+", "0", name)) for name in classes)
-    return label, any(OUTSIDE_NAMES.search(name) for _, name in names)
+    return (label, any(OUTSIDE_NAMES.search(name) for _, name in names),
+            any(wholly_outside(word) for _, name in names for word in name.split()))
 
 
 def text_slots(page: str) -> Iterator[tuple[str, str]]:
@@ -106,12 +123,13 @@ def text_slots(page: str) -> Iterator[tuple[str, str]]:
             if stack and stack[-1][0] == "p":
                 stack.pop()
             _, above, by_element, by_name = stack[-1] if stack else ("", "", False, False)
-            around = {element[0] for element in stack} if tag in ARTICLE or tag == "header" else set()
+            around = {element[0] for element in stack} if attributes or tag in ARTICLE or tag == "header" else set()
             if tag in ARTICLE or tag in ("html", "body"):
                 label = tag
                 by_name = by_name and (tag not in ARTICLE or "article" in around)
             else:
-                classes, named = described(attributes) if attributes else ("", False)
+                classes, *marks = described(attributes) if attributes else ("", False, False)
+                named = marks[bool(around & ARTICLE)]
                 label = tag + classes + "!" * named
                 by_element = by_element or tag in OUTSIDE or (tag == "header" and not around & ARTICLE)
                 by_name = by_name or named
@@ -146,8 +164,32 @@ def parsed(item: str) -> tuple[str, bool, bool]:
     return group[1:-1] if mark else group, mark in ("+", "*"), mark in ("?", "*")
 
 
+def condensed(items: list[tuple[str, bool, bool]]) -> list[tuple[str, bool, bool]]:
+    """A wrapper in which slots that pages have in varying order and number appear once.
+
+    Equal neighbours become one repeated group. A run of optional items that
+    names a slot twice becomes a repeated group of its slots, each optional, so a
+    wrapper grows with the slots of a host and not with its pages.
+    """
+    merged: list[tuple[str, bool, bool]] = []
+    for group, repeats, optional in items:
+        if merged and merged[-1][0] == group:
+            optional = optional and merged.pop()[2]
+            repeats = True
+        merged.append((group, repeats, optional))
+    result: list[tuple[str, bool, bool]] = []
+    for optional, run in groupby(merged, key=lambda item: item[2]):
+        run = list(run)
+        slots = [slot for group, _, _ in run for slot in re.findall(r"[^\s()?+*]+", group)]
+        distinct = dict.fromkeys(slots)
+        if optional and len(run) > 1 and len(distinct) < len(slots):
+            run = [(" ".join(f"({slot})?" for slot in distinct), True, True)]
+        result += run
+    return result
+
+
 def aligned(wrapper: list[str], stream: list[str]) -> list[str]:
-    """The smallest wrapper of this form that accepts what either of the two accepts."""
+    """A wrapper of this form that accepts what either of the two accepts."""
     a, b = [list(map(parsed, items)) for items in (wrapper, stream)]
     result: list[tuple[str, bool, bool]] = []
     matcher = SequenceMatcher(None, [x[0] for x in a], [x[0] for x in b], autojunk=False)
@@ -157,7 +199,7 @@ def aligned(wrapper: list[str], stream: list[str]) -> list[str]:
         else:
             result += [(group, repeats, True) for group, repeats, _ in a[a1:a2] + b[b1:b2]]
     marks = {(False, False): "", (True, False): "+", (False, True): "?", (True, True): "*"}
-    return [f"({g}){marks[r, o]}" if r or o else g for g, r, o in result]
+    return [f"({g}){marks[r, o]}" if r or o else g for g, r, o in condensed(result)]
 
 
 def align_all(streams: pd.DataFrame) -> pd.DataFrame:
@@ -237,20 +279,36 @@ def region_of(slots: pa.Array, sizes: pa.Array) -> pa.Array:
     return pa.array(map(main_region, slots.to_pylist(), sizes.to_pylist()), pa.string())
 
 
+def without_template(blocks: list[tuple[str, str]], fixed: set[int]) -> list[str]:
+    """Texts of an article's blocks, without the template's before the first and after the last text of its own.
+
+    A heading stays with the block below it. An article of nothing but the template's texts is kept.
+    """
+    own = [text_key(slot, text) not in fixed for slot, text in blocks]
+    if any(own):
+        first, last = own.index(True), len(own) - own[::-1].index(True)
+        kept = [first <= i < last for i in range(len(own))]
+        for i in reversed(range(len(own))):
+            heading = HEADING.fullmatch(blocks[i][0].rpartition("/")[2].split(".")[0])
+            kept[i] = kept[i] or bool(heading) and (i + 1 == len(own) or kept[i + 1])
+        blocks = [block for block, keep in zip(blocks, kept) if keep]
+    return [text for _, text in blocks]
+
+
 @F.arrow_udf(StringType())
 def variable_text(pages: pa.Array, regions: pa.Array, templates: pa.Array) -> pa.Array:
-    """Blocks inside the host's region that are no template; a page that lacks the region has one of its own."""
+    """Article of each page, inside its host's region; a page that lacks the region has one of its own."""
     texts = []
     for page, region, template in zip(pages.to_pylist(), regions.to_pylist(), templates.to_pylist()):
         blocks = [(slot, text) for slot, text in text_slots(page or "") if not slot.startswith("-")]
         within = lambda region, slot: not region or f"{slot}/".startswith(f"{region}/")
         lacks = not any(within(region, slot) for slot, _ in blocks)
-        if template:
-            fixed = set(template)
-            blocks = [(slot, text) for slot, text in blocks if text_key(slot, text) not in fixed]
+        fixed = set(template or ())
         if lacks:
-            region = main_region([slot for slot, _ in blocks], [len(text) for _, text in blocks])
-        texts.append("\n".join(text for slot, text in blocks if within(region, slot)))
+            own = [(slot, text) for slot, text in blocks if not fixed or text_key(slot, text) not in fixed] or blocks
+            region = main_region([slot for slot, _ in own], [len(text) for _, text in own])
+        article = [(slot, text) for slot, text in blocks if within(region, slot)]
+        texts.append("\n".join(without_template(article, fixed) if fixed else [text for _, text in article]))
     return pa.array(texts, pa.string())
 
 
@@ -260,12 +318,17 @@ def host_of(url: str) -> Column:
 
 def shared_texts(blocks: DataFrame) -> DataFrame:
     """Keys of the texts that nearly all pages of a host have; pages with equal texts count once."""
-    pages = blocks.select("host", F.array_distinct("keys").alias("keys")).where(F.size("keys") > 0).distinct()
-    hosts = pages.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= TEMPLATE_PAGES)
-    texts = pages.select("host", F.explode("keys").alias("key")).groupBy("host", "key").agg(
-        F.count("*").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
-    return texts.join(hosts, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("pages")).groupBy("host").agg(
-        F.sort_array(F.collect_list("key")).alias("shared"))  # no more than a page has, by their share
+    texts = F.array_distinct(F.arrays_zip(F.col("keys").alias("key"), F.col("sizes").alias("size")))
+    pages = blocks.select("host", texts.alias("texts")).where(F.size("texts") > 0).distinct()
+    length = F.aggregate("texts", F.lit(0).cast("long"), lambda total, text: total + text["size"])
+    hosts = pages.groupBy("host").agg(F.count("*").alias("pages"), F.sum(length).alias("length")).where(
+        F.col("pages") >= TEMPLATE_PAGES)
+    shared = pages.select("host", F.inline("texts")).groupBy("host", "key").agg(
+        F.count("*").alias("n"), F.sum("size").alias("size")).where(F.col("n") >= TEMPLATE_PAGES)
+    return shared.join(hosts, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("pages")).groupBy("host").agg(
+        F.sort_array(F.collect_list("key")).alias("shared"),  # no more than a page has, by their share
+        F.sum("size").alias("size"), F.first("length").alias("length"),
+    ).where(F.col("size") <= MOST_TEMPLATE * F.col("length")).select("host", "shared")
 
 
 def align_streams(streams: DataFrame) -> DataFrame:

@@ -1,3 +1,5 @@
+import random
+
 from retailscope.llm import html_wrappers
 
 # Pages made up for this test.
@@ -50,6 +52,47 @@ def test_pages_with_ids_of_their_own_share_slots(spark):
     assert len(slots) == 1
 
 
+def test_articles_keep_what_their_pages_share(spark):
+    # Pages made up for this test.
+    headed = ("<body><article><h2>History</h2><p>Story {0} begins here.</p><h2>See also</h2><ul><li>Story {0}b</li></ul>"
+              "<h2>Notes</h2></article></body>")
+    assert texts_of(spark, [headed.format(i) for i in range(5)]) == [
+        f"History\nStory {i} begins here.\nSee also\nStory {i}b\nNotes" for i in range(5)]
+    story = "One long story that all versions of this page tell in the very same words."
+    assert texts_of(spark, [f"<body><article><p>{story}</p><p>Read {i} times.</p></article></body>" for i in range(5)]) == [
+        f"{story}\nRead {i} times." for i in range(5)]
+
+
+def test_sections_of_an_article_go_only_by_their_whole_class():
+    # A page made up for this test.
+    page = ('<article><p>a</p><section class="social-history"><p>b</p></section><div class="text search-algorithms">c</div>'
+            '<div class="share-buttons">d</div><div class="related-posts">e</div><div id="comments-list">f</div></article>'
+            '<div class="social-history">g</div>')
+    inside = [text for slot, text in html_wrappers.text_slots(page) if not slot.startswith("-")]
+    assert inside == ["a", "b", "c"]
+
+
+def test_wrappers_grow_with_slots_and_not_with_pages():
+    chosen = random.Random(5)
+    streams = [["h1", *chosen.choices(["p", "h2", "ul/li", "figure", "table", "pre"], k=chosen.randint(5, 79))] for _ in range(200)]
+    wrapper = html_wrappers.folded(streams[0])
+    for stream in streams[1:]:
+        wrapper = html_wrappers.aligned(wrapper, html_wrappers.folded(stream))
+        assert len(" ".join(wrapper).split()) <= 80
+    assert wrapper[0] == "h1"
+
+
+def test_odd_tables_of_pages(spark):
+    """Empty tables, repeated rows, clashing column names and a very long page, made up for this test."""
+    schema = "page_id long, url string, html string, text string, host string, region string, page string"
+    assert html_wrappers.extract_main_text(spark.createDataFrame([], schema)).count() == 0
+    long = "<p>Many words here.</p>" * 50_000
+    rows = [(1, "https://a.example/", f"<article>{long}</article>", "t", "h", "r", "p")] * 2 + [(None, None, "<p>x", None, None, None, None)]
+    found = html_wrappers.extract_main_text(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(len(r.text) for r in found) == [1] + [50_000 * 17 - 1] * 2
+    assert {r.page.host for r in found} == {"h", None}
+
+
 def test_many_streams_are_aligned_in_levels(spark):
     rows = [("a", [f"s{i}", "p"]) for i in range(300)] + [("b", ["p"])]
     found = html_wrappers.align_streams(spark.createDataFrame(rows, "host string, stream array<string>")).collect()
