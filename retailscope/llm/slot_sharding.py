@@ -8,10 +8,12 @@ so only the rows of moved slots change their shard.
 from __future__ import annotations
 
 import heapq
+from bisect import bisect_left
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from retailscope.plans.committed import committed, next_batch
 from retailscope.session import new_run_dir
 
 SLOTS = 4096
@@ -53,37 +55,61 @@ def rebalance(shard_of: list[int], sizes: list[int], shards: int) -> list[int]:
 
 
 def even_out(shard_of: list[int], sizes: list[int], loads: dict[int, int]) -> list[int]:
-    """Move single slots from the heaviest to the lightest shard while that narrows their gap."""
+    """Narrow the gap between the heaviest and the lightest shard, while one slot or a swap of two can.
+
+    The best transfer is half the gap: a slot of the heaviest shard, less one
+    of the lightest's or nothing.
+    """
     held: dict[int, list[int]] = {shard: [] for shard in loads}
     for slot, shard in enumerate(shard_of):
         held[shard].append(slot)
     for _ in shard_of:
         heavy, light = max(loads, key=loads.get), min(loads, key=loads.get)
         gap = loads[heavy] - loads[light]
-        slot = min((s for s in held[heavy] if 0 < sizes[s] < gap),
-                   key=lambda s: abs(2 * sizes[s] - gap), default=None)
-        if slot is None:
+        back = sorted([(0, -1), *((sizes[s], s) for s in held[light])])
+        best = None
+        for slot in held[heavy]:
+            at = bisect_left(back, (sizes[slot] - gap / 2, -1))
+            for size, other in back[max(at - 1, 0):at + 1]:
+                transfer = sizes[slot] - size
+                if 0 < transfer < gap and (best is None or abs(2 * transfer - gap) < best[0]):
+                    best = abs(2 * transfer - gap), slot, other, transfer
+        if best is None:
             break
-        held[heavy].remove(slot)
-        held[light].append(slot)
-        loads[heavy] -= sizes[slot]
-        loads[light] += sizes[slot]
-        shard_of[slot] = light
+        _, slot, other, transfer = best
+        for moved, source, target in ((slot, heavy, light), (other, light, heavy)):
+            if moved >= 0:
+                held[source].remove(moved)
+                held[target].append(moved)
+                shard_of[moved] = target
+        loads[heavy] -= transfer
+        loads[light] += transfer
     return shard_of
 
 
-def write_slot_map(spark: SparkSession, folder: str, version: int, shard_of: list[int],
+def newest_slot_map(spark: SparkSession, folder: str) -> list[int] | None:
+    """The shard of each slot in the newest whole version of the map, or None before the first."""
+    versions = committed(spark, folder)
+    if not versions:
+        return None
+    return [row.shard for row in spark.read.parquet(versions[-1]).orderBy("virtual_slot").select("shard").collect()]
+
+
+def write_slot_map(spark: SparkSession, folder: str, previous: list[int], shard_of: list[int],
                    sizes: list[int], rows: list[int]) -> DataFrame:
-    """Store one version of the map; older versions stay readable beside it."""
+    """Store the next version of the map; older versions stay readable beside it.
+
+    previous_shard tells where a slot's rows were, so those that move can be told from the map alone.
+    """
     first, table = [0] * (max(shard_of, default=0) + 1), []
     for slot, shard in enumerate(shard_of):
-        table.append((slot, shard, sizes[slot], rows[slot], first[shard]))
+        table.append((slot, shard, previous[slot], sizes[slot], rows[slot], first[shard]))
         first[shard] += rows[slot]
-    path = f"{folder}/version={version}"
+    path = next_batch(spark, folder)
     spark.createDataFrame(
-        table, "virtual_slot int, shard int, slot_bytes long, slot_rows long, first_place long",
+        table, "virtual_slot int, shard int, previous_shard int, slot_bytes long, slot_rows long, first_place long",
     ).coalesce(1).write.parquet(path)
-    return spark.read.parquet(path).withColumn("map_version", F.lit(version))
+    return spark.read.parquet(path).withColumn("map_version", F.lit(int(path.rpartition("=")[2])))
 
 
 def shard_rows(documents: DataFrame, shards: int, key: str = "doc_id", text: str = "text",
@@ -91,12 +117,19 @@ def shard_rows(documents: DataFrame, shards: int, key: str = "doc_id", text: str
     """Every row's size, slot, shard and place in the shard; shards get near-equal bytes.
 
     Returns key, size, text_crc32, virtual_slot, shard, place (gapless from 0
-    in each shard) and map_version. The size is the text's UTF-8 bytes plus
-    16; a null text has none. Rows with the same key share a slot. Only one
-    figure per slot reaches the driver, however many rows there are.
+    in each shard) and map_version; other columns don't matter. The size is the
+    text's UTF-8 bytes plus 16; a null text has none. A text of any length is one
+    row, and rows with the same key share a slot. An empty table has no rows.
+
+    A folder keeps the map: called again with it, for more rows or another
+    number of shards, this edits the newest version, so most rows stay in their
+    shard. Only one figure per slot reaches the driver, however many rows there are.
     """
     spark = documents.sparkSession
     folder = folder or new_run_dir(spark, "slot-map")
+    before = newest_slot_map(spark, folder) or [slot % shards for slot in range(slots)]
+    if len(before) != slots:
+        raise ValueError(f"the map in {folder} has {len(before)} slots, not {slots}")
     body = F.coalesce(F.col(text), F.lit(""))
     rows = documents.select(
         F.col(key), (F.octet_length(body) + ROW_OVERHEAD).cast("long").alias("size"),
@@ -105,9 +138,7 @@ def shard_rows(documents: DataFrame, shards: int, key: str = "doc_id", text: str
     sizes, counts = [0] * slots, [0] * slots
     for slot, size, count in rows.groupBy("virtual_slot").agg(F.sum("size"), F.count("*")).collect():
         sizes[slot], counts[slot] = size, count
-    even = [slot % shards for slot in range(slots)]
-    write_slot_map(spark, folder, 0, even, sizes, counts)
-    slot_map = write_slot_map(spark, folder, 1, rebalance(even, sizes, shards), sizes, counts)
+    slot_map = write_slot_map(spark, folder, before, rebalance(before, sizes, shards), sizes, counts)
     in_slot = Window.partitionBy("virtual_slot").orderBy(key, "text_crc32", "size")
     return rows.withColumn("place", F.row_number().over(in_slot) - 1).join(
         F.broadcast(slot_map), "virtual_slot",

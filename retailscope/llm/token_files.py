@@ -32,10 +32,15 @@ END_ID = 0
 MANIFEST = "part int, path string, n_documents long, n_tokens long, n_sequences long"
 
 
+def id_type(vocabulary: int) -> type[np.unsignedinteger]:
+    """The narrowest type that holds every id of a vocabulary."""
+    return np.uint16 if vocabulary <= 1 << 16 else np.uint32
+
+
 def sequence_batch(tokens: np.ndarray, length: int) -> pa.RecordBatch:
     """Whole sequences from a run of tokens; only the last may need padding, which its mask marks."""
     rows = -(-len(tokens) // length)
-    filled = np.zeros(rows * length, np.uint16)
+    filled = np.zeros(rows * length, tokens.dtype)
     filled[:len(tokens)] = tokens
     mask = np.arange(rows * length) < len(tokens)
     return pa.record_batch({
@@ -57,7 +62,8 @@ def write_part(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str,
     name = f"part-{part:06d}-{uuid.uuid4().hex}"
     per_batch = SEQUENCES_PER_BATCH * length
     documents = n_tokens = 0
-    waiting = np.zeros(0, np.uint16)
+    width = id_type(encoder.tokenizer.get_vocab_size())
+    waiting = np.zeros(0, width)
     schema = sequence_batch(waiting, length).schema
     places = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64()})
     with (store.open_output_stream(f"{root}/{name}.arrow") as tokens_out,
@@ -67,7 +73,7 @@ def write_part(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str,
         for batch in batches:
             for rows in slices(batch, "text"):
                 ids, bounds = encoder.encode(rows["text"])
-                ids = np.insert(ids, bounds[1:], END_ID).astype(np.uint16)
+                ids = np.insert(ids, bounds[1:], END_ID).astype(width)
                 sizes = np.diff(bounds) + 1
                 starts = n_tokens + np.cumsum(sizes) - sizes
                 index.write_batch(pa.record_batch(

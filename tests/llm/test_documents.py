@@ -88,6 +88,12 @@ def test_token_files_return_every_document(docs, texts):
     assert len(tokens) == len(mask) == 64 and list(tokens) == list(file.tokens(0, 64))
 
 
+def test_ids_of_large_vocabularies_are_stored_whole():
+    assert token_files.id_type(1 << 16) is np.uint16
+    ids = np.array([3, 70_000, 1 << 20], token_files.id_type((1 << 20) + 1))
+    assert token_files.sequence_batch(ids, 2)["tokens"].to_pylist() == [[3, 70_000], [1 << 20, 0]]
+
+
 def test_packing_fills_sequences_without_gaps(docs, texts):
     found = pattern_packing.pack_documents(docs, WORDS, capacity=128).toPandas()
     assert found["length"].sum() == sum(len(token_ids(WORDS, t)) + 1 for _, t in texts)
@@ -105,6 +111,29 @@ def test_shards_are_even_and_numbered_without_gaps(docs):
     assert sizes.max() - sizes.min() <= 100
 
 
+def test_sizes_and_checksums_of_sharded_rows(docs, texts):
+    found = slot_sharding.shard_rows(docs, shards=3).select("doc_id", "size", "text_crc32").collect()
+    assert sorted(map(tuple, found)) == sorted((i, len(t.encode()) + 16, zlib.crc32(t.encode())) for i, t in texts)
+
+
+def test_a_stored_slot_map_is_edited_for_more_rows_and_shards(spark, tmp_path):
+    folder = str(tmp_path / "map")
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 90).cast("int")).alias("text"))
+    first = slot_sharding.shard_rows(rows.where("doc_id < 25000"), 8, slots=512, folder=folder)
+    before = {r.doc_id: r.shard for r in first.collect()}
+    second = slot_sharding.shard_rows(rows, 9, slots=512, folder=folder)
+    after = {r.doc_id: r.shard for r in second.collect()}
+    moved = sum(before[i] != after[i] for i in before) / len(before)
+    assert 1 / 9 - 0.02 < moved < 0.2  # a new map would move eight ninths
+    sizes = [r[1] for r in second.groupBy("shard").agg(F.sum("size")).collect()]
+    assert len(sizes) == 9 and max(sizes) - min(sizes) < 0.01 * sum(sizes) / 9
+    assert (first.first().map_version, second.first().map_version) == (0, 1)
+    stored = spark.read.parquet(f"{folder}/batch=000001")
+    assert stored.where("shard <> previous_shard").count() < 0.2 * 512
+    with pytest.raises(ValueError):
+        slot_sharding.shard_rows(rows, 9, slots=256, folder=folder)
+
+
 def test_rebalancing_moves_slots_only_where_needed():
     sizes = [10] * 40
     four = slot_sharding.rebalance([s % 4 for s in range(40)], sizes, 4)
