@@ -2,7 +2,8 @@
 
 ``tables_dir`` holds the input tables as Parquet: ``order_lines.parquet``
 (the sales table with its load time), ``order_feed.parquet`` (raw feed
-lines) and ``holiday_dates.parquet``. Each function reads what it needs
+lines) and ``holiday_dates.parquet``. ``catalog:retail`` in its place reads
+the tables of database ``retail``; only streams need a folder. Each function reads what it needs
 with the declared schemas and returns the report as a DataFrame; jobs that
 publish or merge also write under the session's shared folder.
 """
@@ -30,12 +31,22 @@ from retailscope.streaming.sink import read_stream
 YEAR_END_CLOSE = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
+#: Marks a database of catalog tables in place of a folder: ``catalog:retail`` or ``catalog:lake.retail``.
+CATALOG = "catalog:"
+
+
 def table_path(tables_dir: str, name: str) -> str:
+    if tables_dir.startswith(CATALOG):
+        return f"{tables_dir.removeprefix(CATALOG)}.{name}"
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_format(tables_dir: str) -> str:
+    return "table" if tables_dir.startswith(CATALOG) else "parquet"
+
+
 def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_order_lines(spark, table_path(tables_dir, "order_lines"))
+    return read_order_lines(spark, table_path(tables_dir, "order_lines"), table_format(tables_dir))
 
 
 def sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,17 +54,17 @@ def sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed_source.read_feed(spark, table_path(tables_dir, "order_feed"))
+    return feed_source.read_feed(spark, table_path(tables_dir, "order_feed"), table_format(tables_dir))
 
 
 def holidays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_holidays(spark, table_path(tables_dir, "holiday_dates"))
+    return read_holidays(spark, table_path(tables_dir, "holiday_dates"), table_format(tables_dir))
 
 
 # ---------------------------------------------------------------- load and clean
 
 def sales_scan(spark, tables_dir):
-    return scan_sales(spark, table_path(tables_dir, "order_lines"))
+    return scan_sales(spark, table_path(tables_dir, "order_lines"), table_format(tables_dir))
 
 
 def duplicate_rows(spark, tables_dir):

@@ -98,8 +98,8 @@ def append_feed_to_sales(base: DataFrame, feed: DataFrame, table_dir: str) -> Da
     distinct set of business values, with the earliest receive time as
     their load time. A row already present (all eleven columns equal, NULL
     equal to NULL) is not added again, so a rerun adds nothing. Existing
-    rows are compared only within the order-date range the new rows cover,
-    which keeps the comparison to recent data, and only as distinct rows.
+    rows are compared only within the order-date range the new rows cover and
+    only where the feed has their order id, so a small feed compares few rows.
     """
     spark = base.sparkSession
     current = sales_table(spark, base, table_dir)
@@ -112,7 +112,9 @@ def append_feed_to_sales(base: DataFrame, feed: DataFrame, table_dir: str) -> Da
         return current
     # Existence is all the comparison needs, so repeated rows are collapsed
     # first (map-side); a large set of copies then can not skew the join.
+    ids = candidates.select(F.col("order_id").alias("fed_id")).distinct()
     nearby = (current.where(F.col("order_date").between(F.lit(lo), F.lit(hi)))
+              .join(ids, F.col("order_id").eqNullSafe(F.col("fed_id")), "left_semi")
               .select(*SALES_COLUMNS).distinct())
     on = [candidates[c].eqNullSafe(nearby[c]) for c in SALES_COLUMNS]
     fresh = candidates.join(nearby, on, "left_anti").select(*ORDER_LINES_SCHEMA.fieldNames())

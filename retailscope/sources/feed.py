@@ -44,8 +44,8 @@ DATE_LAYOUTS = [
 TYPED_COLUMNS = ["file_name", "line_no", *SALES_COLUMNS, "received_at"]
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, FEED_SCHEMA)
+def read_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    return read_table(spark, path, FEED_SCHEMA, fmt)
 
 
 def clean_text(c: Column) -> Column:

@@ -13,5 +13,5 @@ HOLIDAY_SCHEMA = T.StructType([
 ])
 
 
-def read_holidays(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, HOLIDAY_SCHEMA)
+def read_holidays(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    return read_table(spark, path, HOLIDAY_SCHEMA, fmt)

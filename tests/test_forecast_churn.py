@@ -69,6 +69,14 @@ def test_churn_output_per_customer(spark):
     assert all(0.0 <= p <= 1.0 and not math.isnan(p) for p in probs)
 
 
+def test_churn_counts_orders_and_revenue_once(spark):
+    sales = jobs.sales(spark, data_dir("sf0.001"))
+    out = churn.churn_propensity(sales).select("customer_name", "orders", "revenue")
+    expected = sales.where("order_date is not null").groupBy("customer_name").agg(
+        F.count_distinct("order_id").alias("orders"), F.sum("total_sales").alias("revenue"))
+    assert sorted(out.collect(), key=str) == sorted(expected.collect(), key=str)
+
+
 def test_forecast_level_of_a_short_history(spark):
     rows = [(dt.date(2025, month, 5), Decimal("1200.00")) for month in (1, 2, 3)]
     sales = spark.createDataFrame(rows, "order_date date, total_sales decimal(18,2)")

@@ -33,6 +33,16 @@ def test_scan_fails_on_a_type_mismatch(spark):
         sales_scan(spark, path)
 
 
+def test_jobs_read_a_catalog_database(spark, work_dir):
+    folder = data_dir("sf0.001")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS retail_inputs LOCATION '{work_dir}/retail_inputs'")
+    for name in ("order_lines", "order_feed", "holiday_dates"):
+        spark.sql(f"CREATE OR REPLACE VIEW retail_inputs.{name} AS SELECT * FROM parquet.`{folder}/{name}.parquet`")
+    for job in (jobs.monthly_sales, jobs.holiday_sales, jobs.feed_replayed_files, jobs.sales_scan):
+        from_catalog, from_files = job(spark, "catalog:retail_inputs"), job(spark, folder)
+        assert from_catalog.exceptAll(from_files).count() == 0 and from_catalog.count() == from_files.count()
+
+
 def test_name_variants(spark):
     # Made-up spellings of two customers, plus one name with no variant.
     names = ["Ana Núñez", "ANA NÚÑEZ", " Ana  Núñez ", "Bo Li", "bo li", "Cy"]
