@@ -7,7 +7,11 @@ when a row was loaded and is used only by the load-time reports.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The eleven business columns, in table order.
@@ -63,6 +67,37 @@ def check_schema(path: str, stored_schema: T.StructType, schema: T.StructType) -
         raise SchemaMismatchError(f"{path}: " + "; ".join(problems))
 
 
+# Column defaults, by type, that tell a column missing from a file from stored NULLs.
+MISSING_MARKS = {
+    "string": "'\uffffmissing'",
+    "date": "DATE'9999-12-31'",
+    "timestamp": "TIMESTAMP'9999-12-31 00:00:00'",
+    "int": "-2147483648",
+    "bigint": "-9223372036854775807L",
+    "decimal(18,2)": "-9999999999999999.99BD",
+}
+
+
+def check_every_file(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Fail if a Parquet file under ``path`` lacks a column of ``schema``.
+
+    A merged schema does not show this. Spark fills a column that a file lacks with
+    the column's default, so the table is searched for marks set as defaults. A complete file
+    is skipped by its statistics; only timestamps stored in 96 bits have none and are
+    read. A file that really holds a mark passes, as its own footer decides.
+    """
+    marks = {f.name: MISSING_MARKS[f.dataType.simpleString()] for f in schema.fields}
+    marked = spark.read.schema(T.StructType([
+        T.StructField(f.name, f.dataType, True, {"CURRENT_DEFAULT": marks[f.name], "EXISTS_DEFAULT": marks[f.name]})
+        for f in schema.fields])).parquet(path)
+    times = [f.name for f in schema.fields if isinstance(f.dataType, T.TimestampType)]
+    others = [name for name in schema.fieldNames() if name not in times]
+    suspects = [marked.where(reduce(or_, [F.col(name) == F.expr(marks[name]) for name in names]))
+                .select("_metadata.file_path") for names in (others, times) if names]
+    for row in reduce(DataFrame.union, suspects).distinct().toLocalIterator():
+        check_schema(row.file_path, spark.read.parquet(row.file_path).schema, schema)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
                fmt: str = "parquet") -> DataFrame:
     """Read ``path`` with ``schema``, after checking the stored types.
@@ -70,9 +105,9 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
     With ``fmt="table"``, ``path`` is the name of a catalog table or view.
     Parquet carries its own types. Spark merges the footers of all files in
     parallel, which fails where two files disagree on a type; the merged types
-    are checked, and the files are then read with ``schema`` itself, so that
-    columns outside it never reach the scan. Footers are read once for a list of
-    files, not before every report. CSV has no stored
+    are checked, then that every file has all columns, and the files are read with
+    ``schema`` itself, so that columns outside it never reach the scan. A list of
+    files is checked once, not before every report. CSV has no stored
     types and is read with ``schema`` directly, failing on a malformed row.
     """
     if fmt == "table":
@@ -84,6 +119,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
         seen = (path, hash(frozenset(table.inputFiles())), schema.simpleString())
         if seen not in _checked:
             check_schema(path, spark.read.option("mergeSchema", "true").parquet(path).schema, schema)
+            check_every_file(spark, path, schema)
             _checked.add(seen)
         return table
     reader = spark.read.schema(schema).format(fmt)

@@ -12,7 +12,8 @@ from oracle import data_dir
 from retailscope import jobs
 from retailscope.operators import products, quality, trends
 from retailscope.sources.sales import (
-    ORDER_LINES_SCHEMA, SALES_COLUMNS, SALES_SCHEMA, SchemaMismatchError, sales_scan)
+    MISSING_MARKS, ORDER_LINES_SCHEMA, SALES_COLUMNS, SALES_SCHEMA, SchemaMismatchError, read_order_lines,
+    sales_scan)
 
 
 def test_scan_keeps_values_and_rows(spark):
@@ -33,6 +34,25 @@ def test_scan_fails_on_a_type_mismatch(spark):
         sales_scan(spark, path)
 
 
+def test_scan_fails_where_one_file_lacks_a_column(spark, work_dir):
+    path = f"{work_dir}/uneven_sales"
+    # Made-up rows; the second holds the very values that mark missing columns.
+    marks = [F.expr(MISSING_MARKS[f.dataType.simpleString()]).alias(f.name) for f in ORDER_LINES_SCHEMA.fields]
+    full = spark.createDataFrame([(None,) * 12], ORDER_LINES_SCHEMA).union(spark.range(1).select(*marks))
+    full.write.parquet(path)
+    assert sales_scan(spark, path).count() == 2
+    full.drop("status").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatchError, match="status: missing"):
+        sales_scan(spark, path)
+    # The load time is missing from no report that does not read it.
+    other = f"{work_dir}/sales_without_load_time"
+    full.write.parquet(other)
+    full.drop("ingested_at").write.mode("append").parquet(other)
+    assert sales_scan(spark, other).count() == 4
+    with pytest.raises(SchemaMismatchError, match="ingested_at: missing"):
+        read_order_lines(spark, other)
+
+
 def test_jobs_read_a_catalog_database(spark, work_dir):
     folder = data_dir("sf0.001")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS retail_inputs LOCATION '{work_dir}/retail_inputs'")
