@@ -354,10 +354,15 @@ def _written(rows, path):
 
 def ingest_order_feed(spark, tables_dir, output_dir=None):
     """Write the feed's typed rows and its quarantined lines under ``output_dir`` (fresh by
-    default), and return the typed rows."""
+    default), and return the typed rows.
+
+    The feed is read, reduced to first deliveries and parsed once; both outputs are taken
+    from the parsed lines, which stay beside them in ``parsed``.
+    """
     path, feed = output_dir or new_run_dir(spark, "order_feed"), order_feed(spark, tables_dir)
-    _written(feed_source.feed_quarantine(feed), f"{path}/quarantine")
-    return _written(feed_source.ingest_order_feed(feed), f"{path}/typed")
+    lines = _written(feed_source.parse_lines(feed_source.earliest_deliveries(feed)), f"{path}/parsed")
+    _written(feed_source.quarantined(lines), f"{path}/quarantine")
+    return _written(feed_source.typed(lines), f"{path}/typed")
 
 
 def feed_quarantine(spark, tables_dir, output_dir=None):

@@ -130,17 +130,26 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason).withColumn("raw_value", raw_value)
 
 
+def typed(parsed: DataFrame) -> DataFrame:
+    """The valid ones of parsed lines, as sales rows."""
+    return parsed.where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
+
+
+def quarantined(parsed: DataFrame) -> DataFrame:
+    """The invalid ones of parsed lines, with the first failing field and its value as received."""
+    return parsed.where(F.col("reason").isNotNull()).select(
+        "file_name", "line_no", "received_at", "reason", "raw_value")
+
+
 def ingest_order_feed(feed: DataFrame) -> DataFrame:
     """Valid lines of the earliest deliveries as typed sales rows."""
-    return (parse_lines(earliest_deliveries(feed)).where(F.col("reason").isNull())
-            .select(*TYPED_COLUMNS))
+    return typed(parse_lines(earliest_deliveries(feed)))
 
 
 def feed_quarantine(feed: DataFrame) -> DataFrame:
     """Invalid lines of the earliest deliveries, with the first failing field
     and its value as received."""
-    return (parse_lines(earliest_deliveries(feed)).where(F.col("reason").isNotNull())
-            .select("file_name", "line_no", "received_at", "reason", "raw_value"))
+    return quarantined(parse_lines(earliest_deliveries(feed)))
 
 
 def feed_replayed_files(feed: DataFrame) -> DataFrame:

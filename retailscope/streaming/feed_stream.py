@@ -3,7 +3,8 @@
 Each micro-batch keeps the earliest delivery of every line and leaves out the
 lines that earlier batches have already written, typed or quarantined, however
 long ago: what is written is itself the memory, so nothing is forgotten and no
-late file is turned away. A batch that runs again after a stop ignores its own
+late file is turned away. Of that memory a batch reads only the lines whose file
+names lie between its own first and last one. A batch that runs again after a stop ignores its own
 earlier output and replaces it. Lines are parsed with the same column rules as
 the batch load.
 """
@@ -46,7 +47,9 @@ QUARANTINE_SCHEMA = T.StructType([
 def new_lines(batch: DataFrame, batch_id: int, output_dir: str) -> DataFrame:
     """The batch's earliest deliveries of lines that no earlier batch has written."""
     spark = batch.sparkSession
-    written = [read_batches(spark, f"{output_dir}/{name}", schema).where(F.col("batch_id") < batch_id)
+    first, last = batch.agg(F.min("file_name"), F.max("file_name")).first()
+    written = [read_batches(spark, f"{output_dir}/{name}", schema)
+               .where((F.col("batch_id") < batch_id) & F.col("file_name").between(F.lit(first), F.lit(last)))
                .select("file_name", "line_no")
                for name, schema in (("typed", TYPED_SCHEMA), ("quarantine", QUARANTINE_SCHEMA))]
     return feed_source.earliest_deliveries(batch).join(
@@ -57,13 +60,10 @@ def _writer(output_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = feed_source.parse_lines(new_lines(batch, batch_id, output_dir)).persist()
         name = f"batch={batch_id:06d}"
-        (parsed.where(F.col("reason").isNull()).select(*feed_source.TYPED_COLUMNS)
-         .withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{output_dir}/typed/{name}"))
-        (parsed.where(F.col("reason").isNotNull())
-         .select("file_name", "line_no", "received_at", "reason", "raw_value")
-         .withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{output_dir}/quarantine/{name}"))
+        # In order of file names, so that later batches skip what they don't need by its statistics.
+        for folder, lines in (("typed", feed_source.typed(parsed)), ("quarantine", feed_source.quarantined(parsed))):
+            (lines.withColumn("batch_id", F.lit(batch_id).cast("long")).sortWithinPartitions("file_name")
+             .write.mode("overwrite").parquet(f"{output_dir}/{folder}/{name}"))
         parsed.unpersist()
     return write
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,12 +14,13 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
     """A Parquet stream over a folder of arriving files, or over one file.
 
     Files are taken oldest first, so a folder filled in load order is read
-    in load order.
+    in load order. A stream takes folders or patterns, so a single file is
+    named by a pattern that only it matches; a folder of that name works too.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if path.endswith(".parquet"):
         folder, name = path.rsplit("/", 1)
         return reader.option("basePath", folder).parquet(f"{folder}/{name[:-1]}[{name[-1]}]")
     return reader.parquet(path)
