@@ -58,3 +58,12 @@ def test_short_and_empty_histories(spark):
     assert demand.product_demand_forecast(edge_sales(spark)).count() > 0
     none = edge_sales(spark).limit(0)
     assert recommendations.product_recommendations(none).count() == demand.product_demand_forecast(none).count() == 0
+
+
+def test_products_sold_only_without_an_order_id_make_no_pairs(spark):
+    rows = [(None, "Ann", "Kite"), (None, "Ann", "Lamp"), ("1", "Bob", "Mug"), ("1", "Bob", "Pen"), ("2", "Cid", "Mug")]
+    sales = spark.createDataFrame(rows, "order_id string, customer_name string, product string").selectExpr(
+        "*", "DATE'2025-05-01' AS order_date")
+    found = recommendations.recommend_products(sales, dt.date(2025, 5, 1), 2)
+    assert sorted((r.customer_name, r.position, r["product"]) for r in found.collect()) == [
+        ("Ann", 1, "Mug"), ("Ann", 2, "Pen"), ("Bob", 1, "Kite"), ("Bob", 2, "Lamp"), ("Cid", 1, "Kite"), ("Cid", 2, "Lamp")]
