@@ -1,9 +1,11 @@
 """Duplicates, purges and profiling of the sales table.
 
 Copies are rows equal in all eleven business columns, NULL equal to NULL;
-the load time is ignored. All three duplicate operators start from one
-grouped count per distinct row, which Spark combines map-side, so even a
-set of copies holding a large share of the table never lands in one task.
+the load time is ignored. All duplicate operators first count rows by a hash
+of their columns, so only rows whose hash occurs again are compared in full;
+most rows are never shuffled or held in memory. Spark combines the counts
+map-side, so even a set of copies holding a large share of the table never
+lands in one task.
 """
 
 from __future__ import annotations
@@ -14,14 +16,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailscope.functions.measures import percentage
+from retailscope.session import stable
 from retailscope.sources.sales import SALES_COLUMNS
 
 # Output rows of one copy set generated per task when numbering copies.
 COPY_CHUNK_ROWS = 1_000_000
 
+# Up to so many keys (some 100 MB) are sent to every executor instead of shuffling the rows that they pick.
+BROADCAST_KEYS = 4_000_000
+
 _COLS_SQL = ", ".join(SALES_COLUMNS)
 
 
+def picking(keys: DataFrame) -> DataFrame:
+    """Computed keys, ready to pick rows from a large table by a join."""
+    keys = stable(keys)
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
+def split_repeated(rows: DataFrame, repeats: F.Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Rows that surely have no copy, and those that may have one.
+
+    Copies share the hash of their columns. Different rows may share it too, so
+    the second part is still to be compared in full. ``repeats`` is the
+    condition on the rows of one hash, by default that there are several.
+    """
+    row_hash = F.xxhash64(*SALES_COLUMNS)
+    repeated = picking(rows.groupBy(row_hash.alias("repeated")).agg(
+        (F.count(F.lit(1)) > 1 if repeats is None else repeats).alias("repeats")).where("repeats").select("repeated"))
+    same = row_hash == F.col("repeated")
+    return rows.join(repeated, same, "left_anti"), rows.join(repeated, same, "left_semi")
+
+
+def repeated_rows(sales: DataFrame) -> DataFrame:
+    """One row per distinct sales row that has copies, with their number."""
+    return split_repeated(sales)[1].groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+
+
 def copy_counts(sales: DataFrame) -> DataFrame:
     """One row per distinct sales row with its number of copies."""
     return sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
@@ -69,7 +100,8 @@ def purge_duplicated_orders(sales: DataFrame) -> DataFrame:
 
 def drop_duplicate_rows(sales: DataFrame) -> DataFrame:
     """Exactly one copy of each distinct row."""
-    return sales.select(*SALES_COLUMNS).distinct()
+    single, repeated = split_repeated(sales.select(*SALES_COLUMNS))
+    return single.unionByName(repeated.distinct())
 
 
 def validate_sales(sales: DataFrame, start: dt.date = dt.date(2025, 1, 1),

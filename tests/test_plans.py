@@ -7,8 +7,9 @@ import pytest
 
 from oracle import data_dir
 from retailscope import jobs
-from retailscope.operators import customers, quality
+from retailscope.operators import customers, dashboard, products, quality
 from retailscope.sources import feed
+from retailscope.sources.sales import SALES_COLUMNS, SALES_SCHEMA
 
 
 def plan(df):
@@ -70,3 +71,25 @@ def test_no_single_task_reads_customer_rows_for_rfm_tiles(spark):
 def test_purge_keeps_null_ids_out_of_the_join(spark):
     text = plan(quality.purge_duplicated_orders(jobs.sales(spark, data_dir("sf0.001"))))
     assert "LeftAnti" in text and "Union" in text
+
+
+def test_only_rows_whose_hash_repeats_are_compared_in_full(spark):
+    sales = jobs.sales(spark, data_dir("sf0.001"))
+    for report in (quality.duplicate_rows(sales), quality.drop_duplicate_rows(sales),
+                   quality.redelivered_rows(jobs.order_lines(spark, data_dir("sf0.001")))):
+        assert "LeftSemi" in plan(report)
+
+
+def test_rows_that_only_share_a_hash_are_no_copies(spark):
+    # Spark's hash skips NULLs, so these two rows have the same one.
+    row = {c: None for c in SALES_COLUMNS}
+    sales = spark.createDataFrame([row | {"product": "Mug"}, row | {"category": "Mug"}], SALES_SCHEMA)
+    assert quality.split_repeated(sales)[1].count() == 2
+    assert quality.duplicate_rows(sales).count() == 0 and quality.drop_duplicate_rows(sales).count() == 2
+    assert quality.purge_duplicated_orders(sales).count() == 2
+
+
+def test_order_ids_are_not_multiplied_to_count_them(spark):
+    sales = jobs.sales(spark, data_dir("sf0.001"))
+    assert "Expand" not in plan(dashboard.dashboard_summary(sales))
+    assert not re.search(r"Expand[^\n]*order_id", plan(products.treemap_totals(sales)))
