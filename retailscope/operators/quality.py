@@ -67,7 +67,7 @@ def duplicate_rows(sales: DataFrame, chunk_rows: int = COPY_CHUNK_ROWS) -> DataF
     """
     spark = sales.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    chunks = (copy_counts(sales).where(F.col("copies") > 1)
+    chunks = (repeated_rows(sales)
               .select(*SALES_COLUMNS, "copies",
                       F.explode(F.sequence(F.lit(2).cast("long"), F.col("copies"),
                                            F.lit(chunk_rows).cast("long"))).alias("first")))
