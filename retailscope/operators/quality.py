@@ -53,11 +53,6 @@ def repeated_rows(sales: DataFrame) -> DataFrame:
     return split_repeated(sales)[1].groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
 
 
-def copy_counts(sales: DataFrame) -> DataFrame:
-    """One row per distinct sales row with its number of copies."""
-    return sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-
-
 def duplicate_rows(sales: DataFrame, chunk_rows: int = COPY_CHUNK_ROWS) -> DataFrame:
     """Second and later copies of each row, numbered ``row_num`` 2, 3, ...
 
@@ -80,8 +75,7 @@ def duplicate_rows(sales: DataFrame, chunk_rows: int = COPY_CHUNK_ROWS) -> DataF
 
 def duplicated_order_ids(sales: DataFrame) -> DataFrame:
     """Distinct non-NULL order ids of rows that have a copy."""
-    return (copy_counts(sales).where((F.col("copies") > 1) & F.col("order_id").isNotNull())
-            .select("order_id").distinct())
+    return repeated_rows(sales).where(F.col("order_id").isNotNull()).select("order_id").distinct()
 
 
 def purge_duplicated_orders(sales: DataFrame) -> DataFrame:
@@ -93,7 +87,7 @@ def purge_duplicated_orders(sales: DataFrame) -> DataFrame:
     pile up in the join's NULL-key partition.
     """
     keyed = sales.where(F.col("order_id").isNotNull())
-    survivors = keyed.join(duplicated_order_ids(sales), "order_id", "left_anti")
+    survivors = keyed.join(picking(duplicated_order_ids(sales)), "order_id", "left_anti")
     return (survivors.select(*SALES_COLUMNS)
             .unionByName(sales.where(F.col("order_id").isNull()).select(*SALES_COLUMNS)))
 
