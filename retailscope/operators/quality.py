@@ -181,7 +181,9 @@ def redelivered_rows(order_lines: DataFrame) -> DataFrame:
     """
     # A NULL load time can never be a later load; dropping it up front gives
     # both join sides the same plan, so the grouped loads are computed once.
-    loads = (order_lines.where(F.col("ingested_at").isNotNull())
+    # Only rows whose hash has several load times can have been loaded again.
+    again = F.min("ingested_at") < F.max("ingested_at")
+    loads = (split_repeated(order_lines.where(F.col("ingested_at").isNotNull()), again)[1]
              .groupBy(*SALES_COLUMNS, "ingested_at")
              .agg(F.count(F.lit(1)).alias("copies")))
     first = (loads.groupBy(*SALES_COLUMNS)
