@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailscope.functions.dates import month_label
-from retailscope.operators.quality import duplicated_order_ids
+from retailscope.operators.quality import duplicated_order_ids, picking
 from retailscope.plans import committed
 from retailscope.session import stable
 from retailscope.sources.sales import ORDER_LINES_SCHEMA
@@ -58,10 +58,10 @@ def update_purged(order_lines: DataFrame, table_dir: str, up_to: dt.datetime | N
             F.expr(f"nullif(month, '{UNDATED}')").alias("month"), "rows_before", F.lit(0).cast("long").alias("rows_added"),
             F.lit(0).cast("long").alias("rows_removed"), F.col("rows").alias("rows_after"), "total_sales")
     if mark is None:
-        bad = stable(duplicated_order_ids(known))
+        bad = picking(duplicated_order_ids(known))
     else:
-        touched = new.select("order_id").distinct()
-        bad = stable(duplicated_order_ids(known.join(touched, "order_id", "left_semi")))
+        touched = picking(new.select("order_id").distinct())
+        bad = picking(duplicated_order_ids(known.join(touched, "order_id", "left_semi")))
     keep = lambda rows: rows.where("order_id IS NULL").unionByName(
         rows.where("order_id IS NOT NULL").join(bad, "order_id", "left_anti"))
     added = _months(keep(new)).select(*ORDER_LINES_SCHEMA.fieldNames(), "month", F.lit(True).alias("is_new"))
@@ -71,7 +71,8 @@ def update_purged(order_lines: DataFrame, table_dir: str, up_to: dt.datetime | N
     staying = _months(keep(read_purged(spark, saved.join(changed, "month", "left_semi")))).withColumn("is_new", F.lit(False))
     rows = stable(staying.unionByName(added))
     target = committed.next_batch(spark, f"{table_dir}/rows")
-    rows.drop("is_new").repartition("month").write.mode("errorifexists").partitionBy("month").parquet(target)
+    # Each month goes to few tasks, a large one to several.
+    rows.drop("is_new").hint("rebalance", "month").write.mode("errorifexists").partitionBy("month").parquet(target)
     counts = rows.groupBy("month").agg(
         F.count("*").alias("rows"), F.sum("total_sales").cast("decimal(28,2)").alias("total_sales"),
         F.count_if("is_new").alias("rows_added"))
