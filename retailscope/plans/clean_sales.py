@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retailscope.operators.quality import picking, split_repeated
 from retailscope.session import stable
 from retailscope.sources.sales import ORDER_LINES_SCHEMA, SALES_COLUMNS
 
@@ -28,19 +29,19 @@ def one_spelling(rows: DataFrame, column: str) -> DataFrame:
     chosen = (spellings.groupBy(F.lower(column).alias("same"))
               .agg(F.max(F.struct("n", column))[column].alias("chosen"), F.count("*").alias("spellings"))
               .where("spellings > 1").drop("spellings"))
-    return rows.join(chosen, F.lower(column) == F.col("same"), "left").withColumn(
+    return rows.join(picking(chosen), F.lower(column) == F.col("same"), "left").withColumn(
         column, F.coalesce("chosen", column)).drop("same", "chosen")
 
 
 def fill_gaps(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Fill NULLs with the only value that other rows of the same non-NULL key hold.
 
-    Rows without a gap skip the join.
+    Rows without a gap skip the join, and keys without a gap are not looked into.
     """
     has_gap = F.col(key).isNotNull() & reduce(Column.__or__, [F.col(c).isNull() for c in columns])
-    settled = rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("of_key")).agg(
-        *(F.when(F.min(c) == F.max(c), F.min(c)).alias(f"settled_{c}") for c in columns),
-        F.max(has_gap).alias("gaps")).where("gaps").drop("gaps")
+    keys = picking(rows.where(has_gap).select(F.col(key).alias("of_key")).distinct())
+    values = rows.join(keys, F.col(key) == F.col("of_key"), "left_semi").select(F.col(key).alias("of_key"), *columns).distinct()
+    settled = values.groupBy("of_key").agg(*(F.when(F.min(c) == F.max(c), F.min(c)).alias(f"settled_{c}") for c in columns))
     filled = rows.where(has_gap).join(settled, F.col(key) == F.col("of_key"), "left").select(
         *(F.coalesce(c, f"settled_{c}").alias(c) if c in columns else c for c in rows.columns))
     return rows.where(~has_gap).unionByName(filled)
@@ -52,9 +53,9 @@ def clean_sales(order_lines: DataFrame) -> DataFrame:
     Spellings are settled before gaps, and a missing total becomes price times
     quantity. Anything that stays open is left as stored.
     """
-    rows = order_lines.groupBy(*SALES_COLUMNS).agg(F.min("ingested_at").alias("ingested_at"))
-    for column in ("product", "customer_name"):
-        rows = one_spelling(stable(rows), column)
+    single, repeated = split_repeated(order_lines.select(*SALES_COLUMNS, "ingested_at"))
+    rows = single.unionByName(repeated.groupBy(*SALES_COLUMNS).agg(F.min("ingested_at").alias("ingested_at")))
+    rows = one_spelling(one_spelling(stable(rows), "product"), "customer_name")
     rows = fill_gaps(stable(rows), "order_id", ORDER_COLUMNS)
     rows = fill_gaps(rows, "product", ["category"])
     total = F.coalesce(F.col("total_sales"), F.col("price") * F.col("quantity")).cast("decimal(28,2)")
