@@ -62,7 +62,8 @@ def update_dimension(order_lines: DataFrame, name: str, folder: str) -> DataFram
 def write_star_schema(order_lines: DataFrame, folder: str) -> DataFrame:
     """Update the four dimensions, write the facts and return them with their members looked up by key."""
     spark, facts = order_lines.sparkSession, order_lines
-    for name, columns in DIMENSIONS.items():
+    # Customers, the largest dimension, come last: by then keys have replaced the other names in the shuffled rows.
+    for name, columns in reversed(DIMENSIONS.items()):
         renamed, same = _same(update_dimension(order_lines, name, f"{folder}/{name}"), columns)
         facts = facts.join(renamed, same, "left").drop(*renamed.columns[:len(columns)])
     day = F.date_format("order_date", "yyyyMMdd").cast("int")
