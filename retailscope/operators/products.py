@@ -284,19 +284,29 @@ FROM o GROUP BY line_count
 def treemap_totals(sales: DataFrame) -> DataFrame:
     """Distinct orders, revenue and units of the whole table, each category and each product.
 
-    ``level`` tells a total's empty names from groups whose names are NULL. Rows
-    are reduced to one per category, product and order first, so the rollup
-    expands that table and not the lines of a busy product.
+    ``level`` tells a total's empty names from groups whose names are NULL. Revenue and
+    units are rolled up from the products. Orders are counted from one row per order,
+    which names each category and product once, so no level compares order ids again.
     """
-    per_order = sales.groupBy("category", "product", "order_id").agg(
-        revenue(), F.sum("quantity").alias("units_sold"))
     level = F.element_at(F.array(F.lit("product"), F.lit("category"), F.lit("total")),
                          (F.grouping("category") + F.grouping("product") + 1).cast("int"))
-    return (per_order.rollup("category", "product")
-            .agg(level.alias("level"), F.count_distinct("order_id").alias("order_count"),
-                 F.sum("total_sales").cast("decimal(28,2)").alias("total_sales"),
-                 F.sum("units_sold").alias("units_sold"))
-            .select("level", "category", "product", "order_count", "total_sales", "units_sold"))
+    sums = (sales.groupBy("category", "product").agg(revenue(), F.sum("quantity").alias("units_sold"))
+            .rollup("category", "product")
+            .agg(level.alias("level"), F.sum("total_sales").alias("total_sales"), F.sum("units_sold").alias("units_sold"))
+            .withColumn("order_count", F.lit(0).cast("long")))
+    per_order = sales.where("order_id IS NOT NULL").groupBy("order_id").agg(
+        F.collect_set(F.struct("category", "product")).alias("products"))
+    group = lambda name, category, product: F.struct(
+        F.lit(name).alias("level"), category.cast("string").alias("category"), product.cast("string").alias("product"))
+    nothing = F.lit(None)
+    orders = (per_order.select(F.inline(F.concat(
+        F.transform("products", lambda p: group("product", p["category"], p["product"])),
+        F.array_distinct(F.transform("products", lambda p: group("category", p["category"], nothing))),
+        F.array(group("total", nothing, nothing)))))
+        .groupBy("level", "category", "product").agg(F.count(F.lit(1)).alias("order_count")))
+    return (sums.unionByName(orders, allowMissingColumns=True).groupBy("level", "category", "product")
+            .agg(F.sum("order_count").alias("order_count"), F.sum("total_sales").cast("decimal(28,2)").alias("total_sales"),
+                 F.sum("units_sold").alias("units_sold")))
 
 
 # The same totals in DuckDB, one level after another.
