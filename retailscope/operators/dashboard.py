@@ -15,22 +15,26 @@ def dashboard_summary(sales: DataFrame, title: str = DEFAULT_TITLE) -> DataFrame
     mean line value and the completed share of revenue; always one row.
 
     The mean is per row, not per order, and the completion rate is a share
-    of revenue: both are part of the dashboard's definition.
+    of revenue: both are part of the dashboard's definition. Orders and
+    customers are counted each on their own, so no task holds both at once.
     """
     total = F.sum("total_sales")
     completed = F.sum(F.when(F.col("status") == "Completed", F.col("total_sales")).otherwise(0))
+    distinct = [sales.agg(F.count_distinct(column).alias(name)) for column, name in (
+        ("order_id", "total_orders"), ("customer_name", "total_customers"))]
     return sales.agg(
         F.lit(title).alias("dashboard_title"),
         F.concat(F.lit("Data last updated: "),
                  F.date_format(F.max("order_date"), "yyyy-MM-dd")).alias("last_update"),
         F.min("order_date").alias("data_range_start"),
         F.max("order_date").alias("data_range_end"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_name").alias("total_customers"),
         total.alias("total_revenue"),
         mean_of(total, F.count("total_sales")).alias("average_order_value"),
         F.try_divide(F.lit(100.0) * completed.cast("double"),
-                     F.when(total != 0, total.cast("double"))).alias("completion_rate"))
+                     F.when(total != 0, total.cast("double"))).alias("completion_rate")
+    ).crossJoin(distinct[0]).crossJoin(distinct[1]).select(
+        "dashboard_title", "last_update", "data_range_start", "data_range_end", "total_orders", "total_customers",
+        "total_revenue", "average_order_value", "completion_rate")
 
 
 def dashboard_summary_sql(title: str = DEFAULT_TITLE) -> str:
