@@ -30,8 +30,37 @@ def _as_of(as_of: dt.date | None) -> Column:
     return F.current_date() if as_of is None else F.lit(as_of)
 
 
+_STATUSES = {"completed": "Completed", "pending": "Pending", "cancelled": "Cancelled"}
+
+
+def customer_totals(sales: DataFrame) -> DataFrame:
+    """Per customer: first and last order date, distinct orders and revenue, also by status.
+
+    Rows are first reduced to one per customer and order, so that orders are
+    counted without comparing them again. Reports select what they need; persisted
+    once, this table serves all of them. A status's revenue is NULL without amounts.
+    """
+    of = {key: F.col("status") == value for key, value in _STATUSES.items()}
+    amount = F.col("total_sales")
+    # An order has few lines: summed before the shuffle, they would take more room, not less.
+    per_order = sales.repartition(CUSTOMER, "order_id").groupBy(CUSTOMER, "order_id").agg(
+        F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date"), F.sum(amount).alias("amount"),
+        F.min(F.when(of["completed"], F.col("order_date"))).alias("first_completed"),
+        *(F.max(is_status).alias(f"is_{key}") for key, is_status in of.items()),
+        *(F.sum(F.when(is_status, amount)).alias(f"{key}_amount") for key, is_status in of.items()))
+    known = F.col("order_id").isNotNull()
+    total = lambda column: F.sum(column).cast("decimal(28,2)")
+    return per_order.groupBy(CUSTOMER).agg(
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
+        F.count("order_id").alias("orders"), total("amount").alias("revenue"),
+        F.min("first_completed").alias("first_completed"),
+        *(F.count_if(F.col(f"is_{key}") & known).alias(f"{key}_orders") for key in of),
+        *(F.max(f"is_{key}").alias(f"is_{key}") for key in of),
+        *(total(f"{key}_amount").alias(f"{key}_amount") for key in of))
+
+
 def customer_revenue(sales: DataFrame) -> DataFrame:
-    return sales.groupBy(CUSTOMER).agg(F.sum("total_sales").alias("total_sales"))
+    return buyer_profile(sales).select(CUSTOMER, F.col("_revenue").alias("total_sales"))
 
 
 def top_customers(sales: DataFrame, n: int = 10) -> DataFrame:
@@ -59,13 +88,9 @@ RFM_COLUMNS = ["customer_name", "recency", "frequency", "monetary", "r_score", "
 
 def rfm_metrics(sales: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Per customer: days since the last order, distinct orders and revenue."""
-    per_customer = sales.groupBy(CUSTOMER).agg(
-        F.max("order_date").alias("last_date"),
-        F.count_distinct("order_id").alias("frequency"),
-        F.sum("total_sales").alias("monetary"))
-    return per_customer.select(
+    return customer_totals(sales).select(
         CUSTOMER, F.datediff(_as_of(as_of), F.col("last_date")).cast("int").alias("recency"),
-        "frequency", "monetary")
+        F.col("orders").alias("frequency"), F.col("revenue").alias("monetary"))
 
 
 def _label(scored: DataFrame, best_is_high: bool) -> DataFrame:
@@ -135,7 +160,7 @@ def buyer_profile(sales: DataFrame) -> DataFrame:
     """Per customer: category diversity, price statistics, premium rows, revenue."""
     price = F.col("price")
     return (sales.groupBy(CUSTOMER)
-            .agg(F.count_distinct("category").alias("category_diversity"),
+            .agg(F.size(F.collect_set("category")).cast("long").alias("category_diversity"),
                  F.sum(price).alias("_s1"), F.count(price).alias("_n"),
                  F.sum(price * price).alias("_s2"),
                  F.count_if(price > 500).alias("premium_purchases"),
@@ -181,11 +206,9 @@ def projected_values(sales: DataFrame, years: int = 3) -> DataFrame:
     times a year. Projected value is ``years`` times annual revenue, with
     no discounting.
     """
-    per_customer = sales.groupBy(CUSTOMER).agg(
-        F.min("order_date").alias("first_purchase_date"),
-        F.max("order_date").alias("last_purchase_date"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.sum("total_sales").alias("total_revenue"))
+    per_customer = customer_totals(sales).select(
+        CUSTOMER, F.col("first_date").alias("first_purchase_date"), F.col("last_date").alias("last_purchase_date"),
+        F.col("orders").alias("total_orders"), F.col("revenue").alias("total_revenue"))
     lifespan = F.datediff("last_purchase_date", "first_purchase_date").cast("int")
     years_active = F.col("customer_lifespan_days").cast("double") / F.lit(365.0)
 
@@ -264,29 +287,16 @@ def clv_concentration(sales: DataFrame, fraction: float = 0.05,
 
 # ---------------------------------------------------------------- journey and funnel
 
-_STATUSES = {"completed": "Completed", "pending": "Pending", "cancelled": "Cancelled"}
-
-
 def customer_journey(sales: DataFrame) -> DataFrame:
     """First completed purchase, and distinct orders and revenue per status.
 
-    Rows are first reduced to one per (customer, status, order); the
-    per-status distinct order counts are then plain conditional counts, so
-    no row expansion is needed for the three distinct counts. A status's
-    revenue is 0.00 when the customer has no row with that status.
+    A status's revenue is 0.00 when the customer has no row with that status.
     """
-    per_order = sales.groupBy(CUSTOMER, "status", "order_id").agg(
-        F.min("order_date").alias("first_date"), F.sum("total_sales").alias("amount"))
-    status = F.col("status")
-    aggs = [F.min(F.when(status == "Completed", F.col("first_date"))).alias("first_purchase_date")]
-    for key, value in _STATUSES.items():
-        aggs.append(F.count_if((status == value) & F.col("order_id").isNotNull())
-                    .alias(f"{key}_orders"))
-    for key, value in _STATUSES.items():
-        total = F.sum(F.when(status == value, F.col("amount"))).cast("decimal(28,2)")
-        aggs.append(F.when(F.count_if(status == value) > 0, total)
-                    .otherwise(F.lit(0).cast("decimal(28,2)")).alias(f"{key}_sales"))
-    return per_order.groupBy(CUSTOMER).agg(*aggs)
+    return customer_totals(sales).select(
+        CUSTOMER, F.col("first_completed").alias("first_purchase_date"),
+        *(f"{key}_orders" for key in _STATUSES),
+        *(F.when(F.col(f"is_{key}"), F.col(f"{key}_amount")).otherwise(F.lit(0).cast("decimal(28,2)")).alias(f"{key}_sales")
+          for key in _STATUSES))
 
 
 def customer_funnel(sales: DataFrame) -> DataFrame:

@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailscope.functions.measures import mean_of
+from retailscope.operators.distinct import with_distinct
 
 DEFAULT_TITLE = "Sales Dashboard"
 
 
-def dashboard_summary(sales: DataFrame, title: str = DEFAULT_TITLE) -> DataFrame:
+def dashboard_summary(sales: DataFrame, title: str = DEFAULT_TITLE,
+                      counts: dict[str, DataFrame] | None = None) -> DataFrame:
     """Title, last update text, date range, orders, customers, revenue,
     mean line value and the completed share of revenue; always one row.
 
     The mean is per row, not per order, and the completion rate is a share
     of revenue: both are part of the dashboard's definition. Orders and
-    customers are counted each on their own, so no task holds both at once.
+    customers are counted each on their own, so no task holds both at once;
+    ``counts`` may hold these distinct counts by column.
     """
     total = F.sum("total_sales")
     completed = F.sum(F.when(F.col("status") == "Completed", F.col("total_sales")).otherwise(0))
-    distinct = [sales.agg(F.count_distinct(column).alias(name)) for column, name in (
-        ("order_id", "total_orders"), ("customer_name", "total_customers"))]
-    return sales.agg(
+    summary = sales.agg(
         F.lit(title).alias("dashboard_title"),
         F.concat(F.lit("Data last updated: "),
                  F.date_format(F.max("order_date"), "yyyy-MM-dd")).alias("last_update"),
@@ -32,7 +33,10 @@ def dashboard_summary(sales: DataFrame, title: str = DEFAULT_TITLE) -> DataFrame
         mean_of(total, F.count("total_sales")).alias("average_order_value"),
         F.try_divide(F.lit(100.0) * completed.cast("double"),
                      F.when(total != 0, total.cast("double"))).alias("completion_rate")
-    ).crossJoin(distinct[0]).crossJoin(distinct[1]).select(
+    )
+    for name, column in (("total_orders", "order_id"), ("total_customers", "customer_name")):
+        summary = with_distinct(summary, sales, "total", name, column, counts)
+    return summary.select(
         "dashboard_title", "last_update", "data_range_start", "data_range_end", "total_orders", "total_customers",
         "total_revenue", "average_order_value", "completion_rate")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from retailscope.functions.measures import mean_of, percentage
 from retailscope.operators.customers import top_customers
+from retailscope.operators.distinct import with_distinct
 
 
 def top_locations(sales: DataFrame, n: int = 5) -> DataFrame:
@@ -23,16 +24,19 @@ def top_locations(sales: DataFrame, n: int = 5) -> DataFrame:
             .where(F.col("ranking") <= n))
 
 
-def location_summary(sales: DataFrame) -> DataFrame:
-    """Per location: customers, orders, revenue, mean line value, cancelled share."""
-    return (sales.groupBy("customer_location")
-            .agg(F.count_distinct("customer_name").alias("customer_count"),
-                 F.count_distinct("order_id").alias("order_count"),
-                 F.sum("total_sales").alias("total_sales"),
+def location_summary(sales: DataFrame, counts: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Per location: customers, orders, revenue, mean line value, cancelled share.
+
+    ``counts`` may hold finished distinct counts by column.
+    """
+    sums = (sales.groupBy("customer_location")
+            .agg(F.sum("total_sales").alias("total_sales"),
                  F.sum("total_sales").alias("_sum"), F.count("total_sales").alias("_n"),
                  F.count_if(F.col("status") == "Cancelled").alias("_cancelled"),
-                 F.count(F.lit(1)).alias("_rows"))
-            .select("customer_location", "customer_count", "order_count", "total_sales",
+                 F.count(F.lit(1)).alias("_rows")))
+    for name, column in (("customer_count", "customer_name"), ("order_count", "order_id")):
+        sums = with_distinct(sums, sales, "location", name, column, counts)
+    return (sums.select("customer_location", "customer_count", "order_count", "total_sales",
                     mean_of(F.col("_sum"), F.col("_n")).alias("average_sales"),
                     percentage(F.col("_cancelled"), F.col("_rows")).alias("cancellation_rate"))
             .orderBy(F.desc_nulls_last("total_sales")))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from retailscope.functions.measures import mean_of, percentage
 from retailscope.functions.rules import price_band
+from retailscope.operators.distinct import with_distinct
 
 MONTH_COLUMNS = ["jan", "feb", "mar", "apr", "may", "jun",
                  "jul", "aug", "sep", "oct", "nov", "dec"]
@@ -59,20 +60,27 @@ def price_bands(sales: DataFrame, close_gap: bool = False) -> DataFrame:
             .orderBy(F.desc_nulls_last("total_sales")))
 
 
-def category_product_summary(sales: DataFrame) -> DataFrame:
-    """Distinct orders, revenue and units per (category, product): treemap leaves."""
-    return (sales.groupBy("category", "product")
-            .agg(F.count_distinct("order_id").alias("order_count"), revenue(),
-                 F.sum("quantity").alias("units_sold"))
+def category_product_summary(sales: DataFrame, counts: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Distinct orders, revenue and units per (category, product): treemap leaves.
+
+    ``counts`` may hold finished distinct counts by column.
+    """
+    sums = sales.groupBy("category", "product").agg(revenue(), F.sum("quantity").alias("units_sold"))
+    return (with_distinct(sums, sales, "product", "order_count", "order_id", counts)
+            .select("category", "product", "order_count", "total_sales", "units_sold")
             .orderBy(F.asc_nulls_first("category"), F.desc_nulls_last("total_sales")))
 
 
-def category_performance(sales: DataFrame) -> DataFrame:
-    """Per category: revenue, distinct orders, units and the plain mean unit price."""
-    return (sales.groupBy("category")
-            .agg(revenue(), F.count_distinct("order_id").alias("order_count"),
-                 F.sum("quantity").alias("units_sold"),
-                 mean_of(F.sum("price"), F.count("price")).alias("average_price"))
+def category_performance(sales: DataFrame, counts: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Per category: revenue, distinct orders, units and the plain mean unit price.
+
+    ``counts`` may hold finished distinct counts by column.
+    """
+    sums = sales.groupBy("category").agg(
+        revenue(), F.sum("quantity").alias("units_sold"),
+        mean_of(F.sum("price"), F.count("price")).alias("average_price"))
+    return (with_distinct(sums, sales, "category", "order_count", "order_id", counts)
+            .select("category", "total_sales", "order_count", "units_sold", "average_price")
             .orderBy(F.desc_nulls_last("total_sales")))
 
 

@@ -119,7 +119,7 @@ def with_global_positions(df: DataFrame, orderings: dict[str, Ordering],
             before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
             offsets = out.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows")).select(
                 "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
-            out = out.join(offsets, "_range").withColumn(name, F.col("_before") + in_range).drop("_before")
+            out = out.join(F.broadcast(offsets), "_range").withColumn(name, F.col("_before") + in_range).drop("_before")
         else:
             out = out.withColumn(name, in_range)
         out = out.drop("_range", "_place")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from retailscope.functions.dates import (
     day_name, month_label, month_name, utc_day, utc_midnight_micros, week_of_year, week_start)
 from retailscope.functions.measures import mean_of, percentage, ratio
+from retailscope.operators.distinct import with_distinct
 
 DATE = "order_date"
 
@@ -65,16 +66,17 @@ def moving_averages(sales: DataFrame) -> DataFrame:
             .orderBy(order))
 
 
-def sales_overview(sales: DataFrame) -> DataFrame:
+def sales_overview(sales: DataFrame, counts: dict[str, DataFrame] | None = None) -> DataFrame:
     """Monthly dashboard feed: revenue, orders, order value, year to date and growth.
 
     "Previous month" is the previous row in (year, month) order, so it may
     lie across a gap or a year end; growth is NULL when it is missing or 0.
+    ``counts`` may hold finished distinct counts by column.
     """
-    months = (sales.groupBy(F.year(DATE).alias("year"), F.month(DATE).alias("month"),
-                            month_name(DATE).alias("month_name"))
-              .agg(F.sum("total_sales").alias("monthly_sales"),
-                   F.count_distinct("order_id").alias("order_count")))
+    revenue = sales.groupBy(F.trunc(DATE, "month").alias("month")).agg(F.sum("total_sales").alias("monthly_sales"))
+    months = with_distinct(revenue, sales, "month", "order_count", "order_id", counts).select(
+        F.year("month").alias("year"), F.month("month").alias("month"), month_name("month").alias("month_name"),
+        "monthly_sales", "order_count")
     ytd = Window.partitionBy("year").orderBy("month").rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
     prev = F.lag("monthly_sales").over(
@@ -135,13 +137,15 @@ FROM v
 """
 
 
-def monthly_performance(sales: DataFrame) -> DataFrame:
-    """Revenue, distinct orders and distinct customers per ``yyyy-MM``."""
-    return (sales.groupBy(month_label(DATE).alias("month"))
-            .agg(F.sum("total_sales").alias("monthly_sales"),
-                 F.count_distinct("order_id").alias("order_count"),
-                 F.count_distinct("customer_name").alias("customer_count"))
-            .orderBy(F.asc_nulls_first("month")))
+def monthly_performance(sales: DataFrame, counts: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Revenue, distinct orders and distinct customers per ``yyyy-MM``.
+
+    ``counts`` may hold finished distinct counts by column.
+    """
+    months = sales.groupBy(F.trunc(DATE, "month").alias("month")).agg(F.sum("total_sales").alias("monthly_sales"))
+    for name, column in (("order_count", "order_id"), ("customer_count", "customer_name")):
+        months = with_distinct(months, sales, "month", name, column, counts)
+    return months.withColumn("month", month_label("month")).orderBy(F.asc_nulls_first("month"))
 
 
 def quarterly_sales(sales: DataFrame) -> DataFrame:

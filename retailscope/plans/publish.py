@@ -23,11 +23,11 @@ def register_views(sales: DataFrame, title: str = dashboard.DEFAULT_TITLE) -> Da
         f"SELECT '{v}' AS view_name, count(*) AS row_count FROM {v}" for v in VIEW_NAMES))
 
 
-def report_bundle(sales: DataFrame) -> dict[str, DataFrame]:
+def report_bundle(sales: DataFrame, counts: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """The export procedure's three reports, in its order."""
     return {
-        "monthly_performance": trends.monthly_performance(sales),
-        "category_performance": products.category_performance(sales),
+        "monthly_performance": trends.monthly_performance(sales, counts),
+        "category_performance": products.category_performance(sales, counts),
         "payment_performance": payments.payment_performance(sales),
     }
 
@@ -37,9 +37,10 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("errorifexists").option("header", "true").csv(path)
 
 
-def export_report_bundle(sales: DataFrame, path: str | None = None) -> dict[str, DataFrame]:
+def export_report_bundle(sales: DataFrame, path: str | None = None,
+                         counts: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """The three reports; written as headed CSV under ``path`` when given."""
-    bundle = report_bundle(sales)
+    bundle = report_bundle(sales, counts)
     if path:
         for name, df in bundle.items():
             write_csv(df, f"{path.rstrip('/')}/{name}")
@@ -67,5 +68,6 @@ def write_purged_sales(sales: DataFrame, path: str) -> DataFrame:
     Parquet tables can not delete in place, so the purge is a rewrite; the
     input is never modified.
     """
-    quality.purge_duplicated_orders(sales).write.mode("errorifexists").parquet(path)
+    quality.purge_duplicated_orders(sales).write.mode("errorifexists").option(
+        "compression", "zstd").parquet(path)
     return sales.sparkSession.read.schema(SALES_SCHEMA).parquet(path)

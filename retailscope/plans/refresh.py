@@ -8,15 +8,19 @@ means a lost executor costs at most the step in flight.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailscope.operators import (
     calendar, cohorts, customers, dashboard, locations, payments, products, quality, trends)
+from retailscope.operators.distinct import distinct_counts
 from retailscope.plans import incremental, publish
+from retailscope.session import stable
 from retailscope.sources.sales import SALES_COLUMNS, SALES_SCHEMA
 
 
@@ -26,7 +30,7 @@ PARALLEL_WRITES = 4
 
 
 def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
 
 
 def _write_all(outputs: dict[str, Callable[[], DataFrame]], root: str,
@@ -50,18 +54,37 @@ def _manifest(spark: SparkSession, written: dict[str, str]) -> DataFrame:
     return out
 
 
-def dashboard_tables(sales: DataFrame, holidays: DataFrame) -> dict[str, DataFrame]:
+def shared_counts(sales: DataFrame) -> dict[str, DataFrame]:
+    """Distinct orders and customers at all levels that reports show, counted once for all of them."""
+    return {"order_id": stable(distinct_counts(sales, "order_id", ["total", "month", "category", "product", "location"])),
+            "customer_name": stable(distinct_counts(sales, "customer_name", ["total", "month", "location"]))}
+
+
+@contextmanager
+def kept_on_disk(*tables: DataFrame) -> Iterator[None]:
+    """While this lasts, reports that contain one of the tables read it instead of computing it again."""
+    for table in tables:
+        table.persist(StorageLevel.DISK_ONLY).count()
+    try:
+        yield
+    finally:
+        for table in tables:
+            table.unpersist()
+
+
+def dashboard_tables(sales: DataFrame, holidays: DataFrame,
+                     counts: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Every table behind the dashboards, keyed by output name."""
     return {
         "date_dimension": calendar.calendar_for(sales, holidays),
         "monthly_sales_view": trends.monthly_sales(sales),
-        "dashboard_sales_overview": trends.sales_overview(sales),
-        "dashboard_configuration": dashboard.dashboard_summary(sales),
+        "dashboard_sales_overview": trends.sales_overview(sales, counts),
+        "dashboard_configuration": dashboard.dashboard_summary(sales, counts=counts),
         "category_month_pivot": products.category_month_pivot(sales),
-        "location_summary": locations.location_summary(sales),
+        "location_summary": locations.location_summary(sales, counts),
         "moving_averages": trends.moving_averages(sales),
         "customer_funnel": customers.customer_funnel(sales),
-        "category_product_summary": products.category_product_summary(sales),
+        "category_product_summary": products.category_product_summary(sales, counts),
         "rfm_segment_share": customers.rfm_segment_share(sales),
         "buyer_segment_summary": customers.buyer_segment_summary(sales),
     }
@@ -81,16 +104,19 @@ def nightly_sales_refresh(base: DataFrame, feed: DataFrame, holidays: DataFrame,
     _write(quality.drop_duplicate_rows(loaded.select(*SALES_COLUMNS)), clean_path)
     clean = spark.read.schema(SALES_SCHEMA).parquet(clean_path)
     written = {"clean_sales": clean_path}
-    tables = dashboard_tables(clean, holidays)
-    written.update(_write_all({name: (lambda df=df: df) for name, df in tables.items()},
-                              f"{run_dir}/dashboard"))
-    bundle = publish.export_report_bundle(clean, f"{run_dir}/exports")
+    counts = shared_counts(clean)
+    with kept_on_disk(customers.customer_totals(clean)):
+        tables = dashboard_tables(clean, holidays, counts)
+        written.update(_write_all({name: (lambda df=df: df) for name, df in tables.items()},
+                                  f"{run_dir}/dashboard"))
+    bundle = publish.export_report_bundle(clean, f"{run_dir}/exports", counts)
     manifest = _manifest(spark, written)
     return manifest.unionByName(publish.read_back_csv(
         spark, f"{run_dir}/exports", bundle).withColumnRenamed("report", "output"))
 
 
-def script_reports(sales: DataFrame, holidays: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+def script_reports(sales: DataFrame, holidays: DataFrame,
+                   counts: dict[str, DataFrame] | None = None) -> dict[str, Callable[[], DataFrame]]:
     """The full report set, in its usual running order."""
     return {
         "top_products": lambda: products.top_products(sales),
@@ -109,18 +135,18 @@ def script_reports(sales: DataFrame, holidays: DataFrame) -> dict[str, Callable[
         "cohort_retention": lambda: cohorts.cohort_retention(sales),
         "cohort_revenue": lambda: cohorts.cohort_revenue(sales),
         "customer_lifetime_value": lambda: customers.customer_lifetime_value(sales),
-        "sales_overview": lambda: trends.sales_overview(sales),
+        "sales_overview": lambda: trends.sales_overview(sales, counts),
         "category_month_pivot": lambda: products.category_month_pivot(sales),
-        "location_summary": lambda: locations.location_summary(sales),
+        "location_summary": lambda: locations.location_summary(sales, counts),
         "moving_averages": lambda: trends.moving_averages(sales),
         "customer_funnel": lambda: customers.customer_funnel(sales),
-        "category_product_summary": lambda: products.category_product_summary(sales),
+        "category_product_summary": lambda: products.category_product_summary(sales, counts),
         "rfm_segment_share": lambda: customers.rfm_segment_share(sales),
-        "monthly_performance": lambda: trends.monthly_performance(sales),
-        "category_performance": lambda: products.category_performance(sales),
+        "monthly_performance": lambda: trends.monthly_performance(sales, counts),
+        "category_performance": lambda: products.category_performance(sales, counts),
         "payment_performance": lambda: payments.payment_performance(sales),
         "date_dimension": lambda: calendar.calendar_for(sales, holidays),
-        "dashboard_summary": lambda: dashboard.dashboard_summary(sales),
+        "dashboard_summary": lambda: dashboard.dashboard_summary(sales, counts=counts),
     }
 
 
