@@ -40,10 +40,16 @@ def customer_months(sales: DataFrame) -> DataFrame:
             .withColumn("cohort_month", _index_label(F.col("first_month"))))
 
 
+def cohort_totals(sales: DataFrame) -> DataFrame:
+    """Active customers, rows and revenue per (cohort, months since); persisted once, it serves all cohort reports."""
+    return customer_months(sales).groupBy("cohort_month", "offset").agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("rows").alias("number_of_orders"),
+        F.sum("revenue").cast("decimal(28,2)").alias("total_sales"), F.sum("priced_rows").alias("_n"))
+
+
 def _active_counts(sales: DataFrame) -> DataFrame:
-    return (customer_months(sales).groupBy("cohort_month", "offset")
-            .agg(F.count(F.lit(1)).alias("active_customers"))
-            .withColumnRenamed("offset", "months_since_first_purchase"))
+    return cohort_totals(sales).select(
+        "cohort_month", F.col("offset").alias("months_since_first_purchase"), "active_customers")
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:
@@ -82,11 +88,8 @@ def cohort_retention_true_size(sales: DataFrame) -> DataFrame:
 
 def cohort_revenue(sales: DataFrame) -> DataFrame:
     """Rows, revenue and mean line value per (cohort, months since first purchase)."""
-    grouped = (customer_months(sales).groupBy("cohort_month", "offset")
-               .agg(F.sum("rows").alias("number_of_orders"),
-                    F.sum("revenue").cast("decimal(28,2)").alias("total_sales"),
-                    F.sum("priced_rows").alias("_n")))
-    return (grouped.select("cohort_month",
+    return (cohort_totals(sales)
+            .select("cohort_month",
                            F.col("offset").alias("months_since_first_purchase"),
                            "number_of_orders", "total_sales",
                            mean_of(F.col("total_sales"), F.col("_n")).alias("average_order_value"))

@@ -160,5 +160,7 @@ def script_parity_run(sales: DataFrame, holidays: DataFrame, run_dir: str) -> Da
     purged_path = f"{run_dir}/purged_sales"
     purged = publish.write_purged_sales(sales, purged_path)
     written = {"purged_sales": purged_path}
-    written.update(_write_all(script_reports(purged, holidays), f"{run_dir}/reports"))
+    counts = shared_counts(purged)
+    with kept_on_disk(customers.customer_totals(purged), customers.buyer_profile(purged), cohorts.cohort_totals(purged)):
+        written.update(_write_all(script_reports(purged, holidays, counts), f"{run_dir}/reports"))
     return _manifest(spark, written)
