@@ -86,7 +86,7 @@ def measure(texts: pa.Array) -> pa.Array:
 @F.arrow_udf(MEASURES)
 def text_measures(texts: pa.Array) -> pa.Array:
     """Counts of words, their characters, symbols, repeated lines and repeated words."""
-    return in_slices(measure, texts, limit=2 << 20)  # 37 MB of memory
+    return in_slices(measure, texts, limit=512 << 10)  # memory is some 18 times the limit
 
 
 #: Rates by which documents are judged, each with the least spread that its cut-off allows for.

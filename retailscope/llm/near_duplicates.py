@@ -84,7 +84,7 @@ def sketch(texts: pa.Array) -> pa.Array:
 @F.arrow_udf(SKETCH)
 def sketches(texts: pa.Array) -> pa.Array:
     """Size, identity, band hashes and odd sketch of each text's shingle set."""
-    return in_slices(sketch, texts, limit=2 << 20)
+    return in_slices(sketch, texts, limit=512 << 10)
 
 
 @F.arrow_udf(ArrayType(LongType()))
