@@ -89,6 +89,10 @@ def text_measures(texts: pa.Array) -> pa.Array:
     return in_slices(measure, texts, limit=512 << 10)  # memory is some 18 times the limit
 
 
+# Spark would call a deterministic function once more for the filters on its result, in further Python processes.
+text_measures = text_measures.asNondeterministic()
+
+
 #: Rates by which documents are judged, each with the least spread that its cut-off allows for.
 RATES = {
     "word_length": ("try_divide(m.word_chars, m.n_words)", 0.3),

@@ -13,6 +13,7 @@ around a common passage meet pair by pair.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, Str
 
 from retailscope.llm.components import connected_components
 from retailscope.llm.storage import stored
-from retailscope.llm.words import in_slices, split_words
+from retailscope.llm.words import in_slices, slices, split_words
 
 #: At the similarity 0.8, 32 bands of 5 values miss a pair once in 300,000 times.
 BANDS, ROWS = 32, 5
@@ -34,6 +35,9 @@ SAMPLES = 512
 SKETCH_BITS = 1024
 SHINGLES_AT_ONCE = 4096
 
+#: Text worked on at once. Sketching takes memory for each text too, as much as for 1 KB of it.
+AT_ONCE = {"limit": 512 << 10, "per_text": 1 << 10}
+
 RANDOM = np.random.default_rng(2)
 FACTORS = RANDOM.integers(0, 2**32, SAMPLES, np.uint32) | np.uint32(1)
 ROW_FACTORS = RANDOM.integers(0, 2**64, (BANDS, ROWS), np.uint64) | np.uint64(1)
@@ -59,6 +63,12 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     return [np.unique(pairs[a:b - 1]) if b - a > 1 else mixed(hashes[a:b]) for a, b in pairwise(words.bounds)]
 
 
+def each_shingle_set(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The shingle sets of any number of texts, a run of them at a time."""
+    for run in slices(texts, **AT_ONCE):
+        yield from shingle_sets(run)
+
+
 def sketch(texts: pa.Array) -> pa.Array:
     sets = shingle_sets(texts)
     lowest = np.full((len(sets), SAMPLES), 2**32 - 1, np.uint32)
@@ -84,13 +94,13 @@ def sketch(texts: pa.Array) -> pa.Array:
 @F.arrow_udf(SKETCH)
 def sketches(texts: pa.Array) -> pa.Array:
     """Size, identity, band hashes and odd sketch of each text's shingle set."""
-    return in_slices(sketch, texts, limit=512 << 10)
+    return in_slices(sketch, texts, **AT_ONCE)
 
 
 @F.arrow_udf(ArrayType(LongType()))
 def shingles(texts: pa.Array) -> pa.Array:
     """The shingle set of each text, as hashes."""
-    sets = shingle_sets(texts)
+    sets = list(each_shingle_set(texts))
     return pa.ListArray.from_arrays(
         pa.array(np.cumsum([0, *map(len, sets)]).astype(np.int32)),
         pa.array(np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)))
@@ -145,10 +155,9 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     @F.arrow_udf(BooleanType())
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         found = []
-        for at in range(0, len(left), 256):
-            for a, b in zip(shingle_sets(left.slice(at, 256)), shingle_sets(right.slice(at, 256))):
-                shared = len(np.intersect1d(a, b, assume_unique=True))
-                found.append(100 * shared >= percent * (len(a) + len(b) - shared))
+        for a, b in zip(each_shingle_set(left), each_shingle_set(right)):
+            shared = len(np.intersect1d(a, b, assume_unique=True))
+            found.append(100 * shared >= percent * (len(a) + len(b) - shared))
         return pa.array(found, pa.bool_())
 
     of = lambda side: texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}"))

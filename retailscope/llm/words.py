@@ -30,21 +30,24 @@ class Words(NamedTuple):
 
 
 def slices(rows: pa.RecordBatch | pa.Array, column: str | None = None,
-           limit: int = 8 << 20) -> Iterator[pa.RecordBatch | pa.Array]:
+           limit: int = 8 << 20, per_text: int = 0) -> Iterator[pa.RecordBatch | pa.Array]:
     """Runs of rows with about limit bytes of text each, so that memory follows the limit.
 
-    A single text is never cut; one above the limit ends its run.
+    A single text is never cut; one above the limit ends its run. Each text counts
+    per_text bytes more than it has, for work that needs memory even for an empty one.
     """
     texts = rows[column] if column else rows
-    size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    size = np.cumsum(lengths.astype(np.int64) + per_text)
     edges = np.unique([0, *np.flatnonzero(np.diff(size // limit)) + 1, len(size)])
     for start, end in zip(edges[:-1], edges[1:]):
         yield rows.slice(start, end - start)
 
 
-def in_slices(work: Callable[[pa.Array], pa.Array], texts: pa.Array, limit: int = 8 << 20) -> pa.Array:
+def in_slices(work: Callable[[pa.Array], pa.Array], texts: pa.Array, limit: int = 8 << 20,
+              per_text: int = 0) -> pa.Array:
     """Apply work to one run of texts after another."""
-    done = [work(run) for run in slices(texts, limit=limit)]
+    done = [work(run) for run in slices(texts, limit=limit, per_text=per_text)]
     return pa.concat_arrays(done) if done else work(texts)
 
 

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus_rows import documents, sentences
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from retailscope.llm import (
     adaptive_quality, contextual_pii, lattice_scores, near_duplicates, pattern_packing, phrase_index,
     slot_sharding, token_counts, token_files)
 from retailscope.llm.components import connected_components
+from retailscope.llm.storage import stored
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -56,6 +58,14 @@ def test_quality_rejects_symbols_and_keeps_clean_documents(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(60))
 
 
+def test_quality_measures_each_text_once_for_cutoffs_and_once_for_verdicts(docs, monkeypatch):
+    plans = []
+    plan = lambda table: table._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(adaptive_quality, "stored", lambda table, label: plans.append(plan(table)) or stored(table, label))
+    plans.append(plan(adaptive_quality.keep_good_documents(docs)))
+    assert [p.count("ArrowEvalPython") for p in plans if "ArrowEvalPython" in p] == [1, 1]
+
+
 def test_quality_cutoffs_move_smoothly_with_the_size_of_a_source(spark):
     def highest_word_length(n):
         counts = F.struct(F.lit(100).alias("n_words"), F.when(F.col("id") < n, 900).otherwise(400).alias("word_chars"),
@@ -154,6 +164,17 @@ def test_near_duplicates_match_brute_force(docs, texts):
     assert sorted(map(tuple, found)) == sorted((i, len(sets[i]), group[i]) for i, _ in texts)
 
 
+@pytest.mark.parametrize("text", [sentences(1, 400), ""])
+def test_shingles_of_a_large_batch_are_made_in_small_runs(monkeypatch, text):
+    runs, whole = [], near_duplicates.shingle_sets
+    monkeypatch.setattr(near_duplicates, "shingle_sets", lambda texts: runs.append(texts) or whole(texts))
+    batch = pa.array([text] * 3000)
+    for function in (near_duplicates.shingles, near_duplicates.sketches):
+        runs.clear()
+        assert len(function.func(batch)) == sum(map(len, runs)) == 3000
+        assert max(map(len, runs)) <= 513 and max(len(run) * len(text) for run in runs) < 1 << 20
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
